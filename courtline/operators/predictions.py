@@ -64,3 +64,27 @@ def play_log(plays: DataFrame, predictions: DataFrame, game_id: str | None = Non
     log = p.join(probs, ["game_id", "play_id"], "left")
     return log.select(*PLAY_LOG_COLUMNS[:8], "home_win_probability", *PLAY_LOG_COLUMNS[8:],
                       *[c for c in cols if c not in PLAY_LOG_COLUMNS])
+
+
+def scoring_backlog(eligible: DataFrame, predictions: DataFrame,
+                    model_path: str | DataFrame) -> DataFrame:
+    """Scorable plays (eligible, with a period) that ``model_path`` has not scored.
+
+    ``model_path`` is exact text or a one-row frame with a ``model_path`` column.
+    Scoring exactly these rows and appending them empties the backlog.
+    """
+    todo = eligible.where(F.col("period").isNotNull()).select("game_id", "play_id",
+                                                            "sequence_number")
+    if isinstance(model_path, DataFrame):
+        done = predictions.join(model_path.select("model_path"), "model_path", "left_semi")
+    else:
+        done = predictions.where(F.col("model_path") == F.lit(model_path))
+    return todo.join(done.select("game_id", "play_id"), ["game_id", "play_id"], "left_anti")
+
+
+def stale_predictions(plays: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Current predictions older than the stored play they score."""
+    store = current_predictions(predictions)
+    return (store.join(plays.select("game_id", "play_id", "updated_at"), ["game_id", "play_id"])
+            .where(F.col("updated_at") > F.col("scored_at"))
+            .select("game_id", "play_id", "model_path", "scored_at", "updated_at"))
