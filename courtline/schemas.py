@@ -48,6 +48,16 @@ GAME_STATES = _schema(("request_id", L), ("received_at", TS), ("period", I),
 REQUEST_LOG = _schema(("run_id", S), ("request_no", I), ("started_at", TS), ("latency_ms", D),
                       ("ok", B), ("status_code", I))
 
+#: Summary fetches an ingest run could not load, with the reason, per run.
+QUARANTINE = _schema(("run_id", S), ("fetch_id", L), ("event_id", S), ("reason", S),
+                     ("error", S), ("quarantined_at", TS))
+
+#: Which feed fetch wrote each stored play / game, for order-independent
+#: stream merges: (fetched_at, fetch_id, sequence_number) orders versions.
+PLAY_VERSIONS = _schema(("game_id", S), ("play_id", S), ("fetched_at", TS), ("fetch_id", L),
+                        ("sequence_number", I))
+GAME_VERSIONS = _schema(("game_id", S), ("fetched_at", TS), ("fetch_id", L))
+
 TABLES = {
     "scoreboards": SCOREBOARDS,
     "summaries": SUMMARIES,
