@@ -15,7 +15,8 @@ def export_snapshot(spark: SparkSession, base_dir: str, out_dir: str | None = No
     and return the plays file as written, read back."""
     tb = Tables(spark, base_dir)
     out = out_dir or scratch_path(spark, "snapshot")
-    snapshot.write_snapshot(tb.games, snapshot.snapshot_plays(play_log(tb.plays, tb.predictions)),
+    snapshot.write_snapshot(tb.games, snapshot.snapshot_plays(
+        play_log(tb.plays, tb.predictions, extra_columns=["seconds_remaining"])),
                             out)
     return snapshot.read_snapshot_plays(spark, f"{out}/plays_with_predictions.csv")
 

@@ -43,31 +43,6 @@ def http_transport(url: str, params: dict, timeout: float) -> tuple[int, str]:
         return exc.code, ""
 
 
-def request_for(kind: str, key: str, base_url: str) -> tuple[str, dict]:
-    """The endpoint and query of one document: a day's scoreboard or a game summary."""
-    if kind == "scoreboard":
-        return f"{base_url}/scoreboard", {"dates": key}
-    return f"{base_url}/summary", {"event": key}
-
-
-def _fetch_one(kind: str, key: str, base_url: str, transport: Transport, timeout: float,
-               retries: int, delay: float,
-               sleep: Callable[[float], None]) -> tuple[str | None, str | None, int]:
-    error = None
-    for attempt in range(1, retries + 2):
-        try:
-            url, params = request_for(kind, key, base_url)
-            status, text = transport(url, params, timeout)
-            if 200 <= status < 300:
-                return text, None, attempt
-            error = f"HTTPError: {status}"
-        except Exception as exc:
-            error = f"{type(exc).__name__}: {exc}"
-        if attempt <= retries:
-            sleep(delay)
-    return None, error, retries + 1
-
-
 def fetch_documents(worklist: DataFrame, base_url: str, transport: Transport = http_transport,
                     timeout: float = TIMEOUT_SECONDS, retries: int = RETRIES,
                     retry_delay: float = RETRY_DELAY_SECONDS,
@@ -83,12 +58,31 @@ def fetch_documents(worklist: DataFrame, base_url: str, transport: Transport = h
     n = tasks or int(worklist.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = keys.repartition(n, "kind", "key")
 
+    # Defined inside so the task function ships by value: executors need only
+    # pandas and the transport, not this package.
+    def fetch_one(kind: str, key: str) -> tuple[str | None, str | None, int]:
+        error = None
+        for attempt in range(1, retries + 2):
+            try:
+                if kind == "scoreboard":
+                    url, params = f"{base_url}/scoreboard", {"dates": key}
+                else:
+                    url, params = f"{base_url}/summary", {"event": key}
+                status, text = transport(url, params, timeout)
+                if 200 <= status < 300:
+                    return text, None, attempt
+                error = f"HTTPError: {status}"
+            except Exception as exc:
+                error = f"{type(exc).__name__}: {exc}"
+            if attempt <= retries:
+                time.sleep(retry_delay)
+        return None, error, retries + 1
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
             for kind, key in zip(pdf["kind"], pdf["key"]):
-                text, error, attempts = _fetch_one(kind, key, base_url, transport, timeout,
-                                                   retries, retry_delay, time.sleep)
+                text, error, attempts = fetch_one(kind, key)
                 out.append((kind, key, pd.Timestamp(dt.datetime.now(dt.timezone.utc)
                                                      .replace(tzinfo=None)),
                             text, error, attempts))

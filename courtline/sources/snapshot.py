@@ -21,7 +21,7 @@ PLAY_FILE_COLUMNS = ["game_id", "sequence_number", "period", "clock_display",
 INTEGER_COLUMNS = ["sequence_number", "period", "seconds_remaining", "home_score",
                    "away_score", "score_margin"]
 
-_CSV = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": "",
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": "",
         "multiLine": "true"}
 
 
@@ -37,9 +37,9 @@ def write_snapshot(games: DataFrame, plays_rows: DataFrame, out_dir: str) -> Non
     folder as one file.
     """
     games.select(*GAME_COLUMNS).write.mode("overwrite").options(
-        **_CSV, quoteAll="false").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX") \
+        **CSV_OPTIONS, quoteAll="false").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX") \
         .csv(f"{out_dir}/games.csv")
-    plays_rows.write.mode("overwrite").options(**_CSV).csv(f"{out_dir}/plays_with_predictions.csv")
+    plays_rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{out_dir}/plays_with_predictions.csv")
 
 
 def _whole_number(text):
@@ -49,7 +49,7 @@ def _whole_number(text):
 
 
 def read_snapshot_plays(spark: SparkSession, path: str) -> DataFrame:
-    raw = spark.read.options(**_CSV).schema(
+    raw = spark.read.options(**CSV_OPTIONS).schema(
         ", ".join(f"{c} string" for c in PLAY_FILE_COLUMNS)).csv(path)
     typed = {c: _whole_number(F.col(c)) for c in INTEGER_COLUMNS}
     typed["home_win_probability"] = F.col("home_win_probability").try_cast("double")
@@ -58,7 +58,7 @@ def read_snapshot_plays(spark: SparkSession, path: str) -> DataFrame:
 
 def read_snapshot_games(spark: SparkSession, path: str, tz: str = "UTC") -> DataFrame:
     """Typed games with ``game_day`` and ``month`` as the report filters use them."""
-    raw = spark.read.options(**_CSV).schema(
+    raw = spark.read.options(**CSV_OPTIONS).schema(
         ", ".join(f"{c} string" for c in GAME_COLUMNS)).csv(path)
     games = raw.withColumn("game_date", F.col("game_date").try_cast("timestamp"))
     local = F.from_utc_timestamp(F.col("game_date"), tz)

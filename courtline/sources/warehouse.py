@@ -131,12 +131,16 @@ class Warehouse:
         else:
             out.write.mode("append").parquet(self.path(name))
 
+    def _bucketed_schema(self, name: str) -> T.StructType:
+        schema = WAREHOUSE_SCHEMAS[name]
+        return T.StructType(schema.fields + [T.StructField("bucket", T.IntegerType())])
+
     def _replace_buckets(self, name: str, rows: DataFrame) -> None:
         """Overwrite exactly the buckets present in ``rows`` (staged first,
         since a table cannot be overwritten while it is being read)."""
         staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
         rows.write.mode("errorifexists").partitionBy("bucket").parquet(staging)
-        staged = self.spark.read.parquet(staging)
+        staged = self.spark.read.schema(self._bucketed_schema(name)).parquet(staging)
         conf = self.spark.conf
         previous = conf.get("spark.sql.sources.partitionOverwriteMode")
         conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -186,9 +190,7 @@ class Warehouse:
         schema = WAREHOUSE_SCHEMAS[name]
         staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
         kept.write.mode("errorifexists").partitionBy("bucket").parquet(staging)
-        staged = self.spark.read.schema(
-            T.StructType(schema.fields + [T.StructField("bucket", T.IntegerType())])
-        ).parquet(staging)
+        staged = self.spark.read.schema(self._bucketed_schema(name)).parquet(staging)
         emptied = touched.join(staged.select("bucket").distinct(), "bucket", "left_anti")
         conf = self.spark.conf
         previous = conf.get("spark.sql.sources.partitionOverwriteMode")
