@@ -19,8 +19,8 @@ def _docs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scoreboard_span(scoreboards: DataFrame) -> DataFrame:
     """Every day from the first to the last landed scoreboard day."""
-    bounds = scoreboards.agg(F.min(F.to_date("game_day", "yyyyMMdd")).alias("_s"),
-                             F.max(F.to_date("game_day", "yyyyMMdd")).alias("_e"))
+    day = F.to_date(F.try_to_timestamp(F.col("game_day"), F.lit("yyyyMMdd")))
+    bounds = scoreboards.agg(F.min(day).alias("_s"), F.max(day).alias("_e"))
     return bounds.where(F.col("_s") <= F.col("_e")).select(
         F.explode(F.sequence("_s", "_e")).alias("game_day"))
 
