@@ -43,7 +43,7 @@ def ingest_feed(spark: SparkSession, landing_dir: str, warehouse: Warehouse,
     fails; a missing or unloadable event only marks the run ``failed``.
     """
     checkpoint_root(spark)
-    warehouse.ensure_tables()
+    warehouse.ensure_tables(("games", "plays", "ingest_runs", "quarantine"))
     land = Tables(spark, landing_dir)
     if days is None:
         days = (feed.backfill_days(spark, start_date, end_date) if start_date

@@ -85,7 +85,7 @@ def train_win_model(spark: SparkSession, plays: DataFrame, model_path: str,
         importance_frame(spark, importances).coalesce(1).write.mode("overwrite").option(
             "header", True).csv(f"{artifact_dir}/feature_importance")
     if warehouse is not None:
-        warehouse.ensure_tables()
+        warehouse.ensure_tables(("training_runs",))
         run = {**result, "run_id": str(uuid.uuid4()), "created_at": _now(),
                "model_path": model_path, "metrics_json": metrics_json}
         warehouse.append("training_runs", spark.createDataFrame(
@@ -123,7 +123,7 @@ def score_plays(spark: SparkSession, plays: DataFrame, model_path: str,
         F.lit(when).cast("timestamp").alias("scored_at"))
     if warehouse is None:
         return scored
-    warehouse.ensure_tables()
+    warehouse.ensure_tables(("predictions",))
     warehouse.merge("predictions", scored)
     return warehouse.read("predictions").where(
         (F.col("model_path") == model_path) & (F.col("scored_at") == F.lit(when)))

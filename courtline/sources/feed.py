@@ -60,13 +60,21 @@ def latest_summaries(summaries: DataFrame) -> DataFrame:
 def current_documents(summaries: DataFrame) -> DataFrame:
     """The documents ingest loads: one parsed document per event.
 
-    Columns: event_id, fetch_id, fetched_at, doc (VARIANT). Only the small
-    (event, fetch id) pick is shuffled; payloads are joined to it by fetch id.
+    Columns: event_id, fetch_id, fetched_at, doc (VARIANT). Each payload is
+    parsed once; the newest good fetch per event is picked with a ``max_by``
+    aggregate that carries the parsed document, so map-side partial
+    aggregation drops older versions before anything is shuffled.
     """
-    pick = latest_summaries(summaries).select("fetch_id")
-    docs = summaries.join(pick, "fetch_id", "left_semi")
-    return docs.select("event_id", "fetch_id", "fetched_at",
-                       parsed(F.col("payload")).alias("doc"))
+    parsed_rows = summaries.select(
+        "event_id", "fetch_id", "fetched_at", good_fetch().alias("_good"),
+        parsed(F.col("payload")).alias("_doc"))
+    version = F.when(F.col("_good"), F.struct("fetched_at", "fetch_id"))
+    best = parsed_rows.groupBy("event_id").agg(
+        F.max_by(F.struct("fetch_id", "fetched_at", "_doc"), version).alias("_b"),
+        F.count_if(F.col("_good")).alias("_n"))
+    return best.where(F.col("_n") > 0).select(
+        "event_id", F.col("_b.fetch_id").alias("fetch_id"),
+        F.col("_b.fetched_at").alias("fetched_at"), F.col("_b._doc").alias("doc"))
 
 
 def ingest_totals(summaries: DataFrame) -> DataFrame:

@@ -2,9 +2,11 @@
 cascade-delete writes.
 
 Layout: ``<root>/<table>`` is a Parquet folder partitioned by ``bucket =
-pmod(xxhash64(game_id), buckets)``. A merge rewrites only the buckets its new
-rows touch: the merged rows of those buckets are staged under
-``<root>/_staging`` and then swapped in with dynamic partition overwrite. The
+pmod(xxhash64(game_id), buckets)``, one file per bucket and write, sorted by
+game and play order so a one-game read skips other row groups. Choose
+``buckets`` so a bucket holds on the order of a gigabyte. A merge rewrites only
+the buckets its new rows touch: the merged rows of those buckets are staged
+under ``<root>/_staging`` and then swapped in with dynamic partition overwrite. The
 writer assumes a single writer per table and writes games before plays, so a
 failed run is repaired by running it again (merges are idempotent).
 """
@@ -20,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from courtline import schemas
+from courtline.session import checkpoint_root
 
 DEFAULT_BUCKETS = 64
 KEYS = {
@@ -29,6 +32,10 @@ KEYS = {
     "play_versions": ["game_id", "play_id"],
     "game_versions": ["game_id"],
 }
+#: Sort order inside a bucket file.
+SORT = {"games": ["game_id"], "plays": ["game_id", "sequence_number", "play_id"],
+        "predictions": ["game_id", "play_id", "model_path"],
+        "play_versions": ["game_id", "play_id"], "game_versions": ["game_id"]}
 #: Tables keyed by game are bucketed by it; the logs are appended as is.
 BUCKETED = ("games", "plays", "predictions", "play_versions", "game_versions")
 LOGS = {"ingest_runs": schemas.INGEST_RUNS, "training_runs": schemas.TRAINING_RUNS,
@@ -56,6 +63,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
+        checkpoint_root(spark)
 
     # -- paths and the file system -------------------------------------------------
     def path(self, name: str) -> str:
@@ -88,9 +96,10 @@ class Warehouse:
         return df.select(*schema.fieldNames())
 
     # -- setup ---------------------------------------------------------------------
-    def ensure_tables(self, now: dt.datetime | None = None) -> list[str]:
-        """Create missing tables. A play table lacking ``play_id`` or
-        ``sequence_number`` is first moved aside as
+    def ensure_tables(self, names: tuple[str, ...] | None = None,
+                      now: dt.datetime | None = None) -> list[str]:
+        """Create missing tables (all, or ``names``). A play table lacking
+        ``play_id`` or ``sequence_number`` is first moved aside as
         ``play_by_play_legacy_<UTC stamp>``. Returns the tables created."""
         created = []
         if self.exists("plays"):
@@ -102,19 +111,25 @@ class Warehouse:
                 stamp = (now or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%d%H%M%S")
                 self._rename(self.path("plays"), self.path(f"play_by_play_legacy_{stamp}"))
         for name, schema in WAREHOUSE_SCHEMAS.items():
+            if names is not None and name not in names:
+                continue
             if not self.exists(name):
                 empty = self.spark.createDataFrame([], schema)
                 self._write_new(name, empty)
                 created.append(name)
         return created
 
+    def _laid_out(self, name: str, rows: DataFrame) -> DataFrame:
+        """One task per bucket (so one file per bucket), sorted for pruning."""
+        return rows.repartition("bucket").sortWithinPartitions("bucket", *SORT[name])
+
     def _write_new(self, name: str, df: DataFrame) -> None:
-        writer = df
         if name in BUCKETED:
-            writer = df.withColumn("bucket", bucket_of(F.col("game_id"), self.buckets))
-            writer.write.mode("errorifexists").partitionBy("bucket").parquet(self.path(name))
+            rows = df.withColumn("bucket", bucket_of(F.col("game_id"), self.buckets))
+            self._laid_out(name, rows).write.mode("errorifexists").partitionBy(
+                "bucket").parquet(self.path(name))
         else:
-            writer.write.mode("errorifexists").parquet(self.path(name))
+            df.write.mode("errorifexists").parquet(self.path(name))
 
     def load(self, name: str, df: DataFrame) -> None:
         """Create a table from existing rows (a first load)."""
@@ -126,7 +141,8 @@ class Warehouse:
         schema = WAREHOUSE_SCHEMAS[name]
         out = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema])
         if name in BUCKETED:
-            out = out.withColumn("bucket", bucket_of(F.col("game_id"), self.buckets))
+            out = self._laid_out(name, out.withColumn("bucket",
+                                                      bucket_of(F.col("game_id"), self.buckets)))
             out.write.mode("append").partitionBy("bucket").parquet(self.path(name))
         else:
             out.write.mode("append").parquet(self.path(name))
@@ -139,7 +155,8 @@ class Warehouse:
         """Overwrite exactly the buckets present in ``rows`` (staged first,
         since a table cannot be overwritten while it is being read)."""
         staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
-        rows.write.mode("errorifexists").partitionBy("bucket").parquet(staging)
+        self._laid_out(name, rows).write.mode("errorifexists").partitionBy("bucket").parquet(
+            staging)
         staged = self.spark.read.schema(self._bucketed_schema(name)).parquet(staging)
         conf = self.spark.conf
         previous = conf.get("spark.sql.sources.partitionOverwriteMode")
@@ -162,8 +179,10 @@ class Warehouse:
         if "updated_at" in schema.fieldNames():
             new = new.withColumn("updated_at", written_at if written_at is not None
                                  else F.current_timestamp())
+        # The new rows are written once to the checkpoint folder: the merge
+        # reads them three times, and a lost executor must not re-derive them.
         new = (new.select(*[F.col(f.name).cast(f.dataType) for f in schema])
-               .withColumn("bucket", bucket_of(F.col("game_id"), self.buckets)))
+               .withColumn("bucket", bucket_of(F.col("game_id"), self.buckets))).checkpoint()
         touched = new.select("bucket").distinct()
         old = (self.spark.read.schema(schema).parquet(self.path(name))
                .withColumn("bucket", bucket_of(F.col("game_id"), self.buckets))
@@ -172,7 +191,7 @@ class Warehouse:
 
     def delete_games(self, game_ids: DataFrame) -> None:
         """Remove the games and, by cascade, their plays and predictions."""
-        ids = game_ids.select(F.col("game_id").cast("string")).distinct()
+        ids = game_ids.select(F.col("game_id").cast("string")).distinct().checkpoint()
         for name in ("games", "plays", "predictions"):
             schema = WAREHOUSE_SCHEMAS[name]
             hit = ids.withColumn("bucket", bucket_of(F.col("game_id"), self.buckets))
@@ -189,7 +208,8 @@ class Warehouse:
         then overwritten by an empty file."""
         schema = WAREHOUSE_SCHEMAS[name]
         staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
-        kept.write.mode("errorifexists").partitionBy("bucket").parquet(staging)
+        self._laid_out(name, kept).write.mode("errorifexists").partitionBy("bucket").parquet(
+            staging)
         staged = self.spark.read.schema(self._bucketed_schema(name)).parquet(staging)
         emptied = touched.join(staged.select("bucket").distinct(), "bucket", "left_anti")
         conf = self.spark.conf
