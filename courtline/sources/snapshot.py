@@ -1,7 +1,7 @@
 """The report app's snapshot: ``games.csv`` and ``plays_with_predictions.csv``.
 
 Export writes both files with a header, quoting fields that hold commas,
-quotes or line breaks, and NULL as an empty field. Import reads every field as
+quotes or line breaks, NULL as an empty field and an empty string as ``""``. Import reads every field as
 text and converts it with ``try_cast``, so a bad date or number becomes NULL
 instead of failing the read. Whole numbers also parse when written as
 ``98.0``.
@@ -21,8 +21,14 @@ PLAY_FILE_COLUMNS = ["game_id", "sequence_number", "period", "clock_display",
 INTEGER_COLUMNS = ["sequence_number", "period", "seconds_remaining", "home_score",
                    "away_score", "score_margin"]
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": "",
-        "multiLine": "true"}
+#: Header line, RFC-4180 quoting, whitespace kept as written. NULL is an empty
+#: field; an empty string is written quoted (``""``) so the two stay apart.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
+               "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
+#: Reading: only an unquoted empty field is NULL (the marker below never
+#: matches a field), so a quoted ``""`` reads back as an empty string.
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000null\u0000", "emptyValue": ""}
 
 
 def snapshot_plays(log: DataFrame) -> DataFrame:
@@ -49,7 +55,7 @@ def _whole_number(text):
 
 
 def read_snapshot_plays(spark: SparkSession, path: str) -> DataFrame:
-    raw = spark.read.options(**CSV_OPTIONS).schema(
+    raw = spark.read.options(**READ_OPTIONS).schema(
         ", ".join(f"{c} string" for c in PLAY_FILE_COLUMNS)).csv(path)
     typed = {c: _whole_number(F.col(c)) for c in INTEGER_COLUMNS}
     typed["home_win_probability"] = F.col("home_win_probability").try_cast("double")
@@ -58,7 +64,7 @@ def read_snapshot_plays(spark: SparkSession, path: str) -> DataFrame:
 
 def read_snapshot_games(spark: SparkSession, path: str, tz: str = "UTC") -> DataFrame:
     """Typed games with ``game_day`` and ``month`` as the report filters use them."""
-    raw = spark.read.options(**CSV_OPTIONS).schema(
+    raw = spark.read.options(**READ_OPTIONS).schema(
         ", ".join(f"{c} string" for c in GAME_COLUMNS)).csv(path)
     games = raw.withColumn("game_date", F.col("game_date").try_cast("timestamp"))
     local = F.from_utc_timestamp(F.col("game_date"), tz)
