@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtline.operators.common import by_game
 from courtline.operators.predictions import current_predictions
 from courtline.operators.ranking import prefix_sum
 
@@ -24,7 +25,7 @@ AUC_THRESHOLDS = 1000
 
 def evaluation_rows(predictions: DataFrame, frame: DataFrame) -> DataFrame:
     """Stored probabilities of labelled plays: (model_path, game_id, play_id, p, y)."""
-    store = current_predictions(predictions)
+    store = current_predictions(by_game(predictions))
     return store.join(frame.select("game_id", "play_id", "home_win"), ["game_id", "play_id"]) \
         .select("model_path", "game_id", "play_id", F.col("home_win_probability").alias("p"),
                 F.col("home_win").alias("y"))

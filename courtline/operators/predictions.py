@@ -7,7 +7,7 @@ model that wrote its predictions most recently, with no fallback to others.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.operators.common import by_game, only_game
@@ -42,13 +42,17 @@ def latest_model(predictions: DataFrame) -> DataFrame:
 def latest_model_probabilities(predictions: DataFrame) -> DataFrame:
     """(game_id, play_id, home_win_probability) of each game's latest model.
 
-    Input should be partitioned by game (see :func:`by_game`): the store, the
-    latest-model pick and their join then need no further shuffle.
+    Input should be partitioned by game (see :func:`by_game`). The store is
+    built once; the latest model is picked with two windows over the same game
+    partitions (newest write per model, then the best model per game), so the
+    predictions are scanned and shuffled once.
     """
     store = current_predictions(predictions)
-    latest = latest_model(predictions).select("game_id", "model_path")
-    return (store.join(latest, ["game_id", "model_path"], "inner")
-            .select("game_id", "play_id", "home_win_probability"))
+    per_model = F.max("scored_at").over(Window.partitionBy("game_id", "model_path"))
+    best = F.max(F.struct("_last", "model_path")).over(Window.partitionBy("game_id"))
+    picked = (store.withColumn("_last", per_model).withColumn("_best", best)
+              .where(F.col("model_path") == F.col("_best.model_path")))
+    return picked.select("game_id", "play_id", "home_win_probability")
 
 
 def play_log(plays: DataFrame, predictions: DataFrame, game_id: str | None = None,
