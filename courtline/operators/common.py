@@ -26,14 +26,6 @@ def is_eligible() -> Column:
             & F.col("seconds_remaining").isNotNull())
 
 
-def by_game(df: DataFrame) -> DataFrame:
-    """Hash-partition on ``game_id`` once, so per-game joins, windows and
-    aggregates downstream reuse the partitioning instead of reshuffling.
-    A game holds a few hundred plays, so no partition can run hot.
-    """
-    return df.repartition("game_id")
-
-
 def only_game(df: DataFrame, game_id: str | None) -> DataFrame:
     """Rows of one game (exact text) when ``game_id`` is given; pushed to the scan."""
     return df if game_id is None else df.where(F.col("game_id") == F.lit(game_id))

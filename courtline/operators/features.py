@@ -3,12 +3,11 @@ and the stratified train/test split by game."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions.features import FEATURES, with_features
-from courtline.operators.common import (PLAY_ORDER, by_game, is_eligible, only_game,
-                                        play_order)
+from courtline.operators.common import PLAY_ORDER, is_eligible, only_game, play_order
 from courtline.operators.ranking import prefix_sum
 
 ELIGIBLE_COLUMNS = ["game_id", "play_id", "sequence_number", "period", "seconds_remaining",
@@ -61,15 +60,16 @@ def training_frame(plays: DataFrame) -> DataFrame:
     """Features of eligible plays with no missing feature, labelled ``home_win``.
 
     The label comes from the game's last eligible play (even one later dropped
-    for a NULL period); a tie is 0. It is a whole-game aggregate evaluated as a
-    window over the game partition, so no join is needed.
+    for a NULL period); a tie is 0. The label is a partial aggregate per game
+    joined back on the game id, so a game with very many plays is reduced
+    map-side and split by skew-join handling instead of landing in one task.
     """
-    rows = with_features(by_game(eligible_plays(plays)))
-    game = Window.partitionBy("game_id")
-    last = F.max_by(F.struct("home_score", "away_score"), play_order()).over(game)
-    labelled = rows.withColumn("_last", last).withColumn(
-        "home_win", F.when(F.col("_last.home_score") > F.col("_last.away_score"), 1)
-        .otherwise(0))
+    eligible = eligible_plays(plays)
+    labels = eligible.groupBy("game_id").agg(
+        F.max_by(F.struct("home_score", "away_score"), play_order()).alias("_last")).select(
+        "game_id", F.when(F.col("_last.home_score") > F.col("_last.away_score"), 1)
+        .otherwise(0).alias("home_win"))
+    labelled = with_features(eligible).join(labels, "game_id")
     return labelled.where(_all_features_known()).select(
         "game_id", "play_id", "sequence_number", *FEATURES, "home_win")
 

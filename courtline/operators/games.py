@@ -2,7 +2,8 @@
 
 Every measure is one pass over the plays of all games: ordered picks are
 ``max_by`` / ``min_by`` on the play order (a partial aggregate, not a sort), and
-the only ordered scan, the lead-change count, is a window inside each game.
+the only ordered scan, the lead-change count, runs on range-partitioned slices
+of the play order, so no game is gathered in one task however large it is.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.operators.common import PLAY_ORDER, both_scores, by_game, is_eligible, play_order
+from courtline.operators.common import PLAY_ORDER, both_scores, is_eligible, play_order
 
 GAME_STATS_COLUMNS = [
     "home_score_final", "away_score_final", "winner", "total_score", "final_margin",
@@ -39,20 +40,41 @@ def final_scores(plays: DataFrame) -> DataFrame:
         F.col("_l.away_score").alias("label_away_score"))
 
 
-def _lead_signs(df: DataFrame, through_ties: bool) -> DataFrame:
-    """Add ``_sign`` (sign of the margin on plays that count) and ``_prev`` (the
-    previous counted play's sign in the game)."""
-    counted = both_scores() & F.col("score_margin").isNotNull()
+def lead_change_counts(rows: DataFrame, through_ties: bool = False,
+                       num_partitions: int | None = None) -> DataFrame:
+    """(game_id, lead_changes) for every game in ``rows`` (plays with both
+    scores: game_id, sequence_number, play_id, score_margin).
+
+    A lead change is a pair of consecutive counted plays (non-NULL margin;
+    with ``through_ties`` also non-zero) whose margin signs multiply below
+    zero. Counting needs play order, but a game may be huge, so it is not
+    gathered in one task: plays are range-partitioned by (game, play order),
+    each slice counts its own changes and reports its first and last sign,
+    and the slices of a game are stitched in order (a game spans few slices).
+    Everything stays in one branch of the plan, so slice ids need no pinning.
+    """
+    counted = F.col("score_margin").isNotNull()
     if through_ties:
         counted = counted & (F.col("score_margin") != 0)
-    earlier = (Window.partitionBy("game_id").orderBy(*PLAY_ORDER)
+    n = num_partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    signed = (rows.select("game_id", *PLAY_ORDER,
+                          F.when(counted, F.signum("score_margin")).alias("_sign"))
+              .repartitionByRange(n, "game_id", *PLAY_ORDER)
+              .withColumn("_slice", F.spark_partition_id()))
+    earlier = (Window.partitionBy("game_id", "_slice").orderBy(*PLAY_ORDER)
                .rowsBetween(Window.unboundedPreceding, -1))
-    return (df.withColumn("_sign", F.when(counted, F.signum("score_margin")))
-            .withColumn("_prev", F.last("_sign", ignorenulls=True).over(earlier)))
-
-
-def _lead_change_count() -> Column:
-    return F.count_if(F.col("_sign") * F.col("_prev") < 0).cast("int")
+    local = signed.withColumn("_prev", F.last("_sign", ignorenulls=True).over(earlier))
+    at = F.when(F.col("_sign").isNotNull(), play_order())
+    slices = local.groupBy("game_id", "_slice").agg(
+        F.count_if(F.col("_sign") * F.col("_prev") < 0).alias("_inner"),
+        F.min_by("_sign", at).alias("_first"),
+        F.max_by("_sign", at).alias("_last"))
+    before = (Window.partitionBy("game_id").orderBy("_slice")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    stitched = slices.withColumn("_carry", F.last("_last", ignorenulls=True).over(before))
+    return stitched.groupBy("game_id").agg(
+        (F.sum("_inner") + F.count_if(F.col("_carry") * F.col("_first") < 0))
+        .cast("int").alias("lead_changes"))
 
 
 def lead_changes(plays: DataFrame, through_ties: bool = False) -> DataFrame:
@@ -61,10 +83,8 @@ def lead_changes(plays: DataFrame, through_ties: bool = False) -> DataFrame:
     By default a lead lost through a tie (+, 0, -) does not count; with
     ``through_ties`` tied plays are skipped first, so it does.
     """
-    scored = by_game(plays.where(both_scores())
-                     .select("game_id", *PLAY_ORDER, "home_score", "away_score", "score_margin"))
-    signed = _lead_signs(scored, through_ties)
-    return signed.groupBy("game_id").agg(_lead_change_count().alias("lead_changes"))
+    scored = plays.where(both_scores()).select("game_id", *PLAY_ORDER, "score_margin")
+    return lead_change_counts(scored, through_ties)
 
 
 def probability_range(log: DataFrame) -> DataFrame:
@@ -97,28 +117,30 @@ def game_stats(log: DataFrame, through_ties: bool = False) -> DataFrame:
     """Fourteen measures per game with at least one scored play.
 
     ``log`` is a play log (plays with their latest-model probability) for all
-    games, partitioned by game. Scored plays have both scores, predicted plays a
-    probability; the two sets are independent. A tie is an ``Away`` win, and the
-    largest leads are not floored at zero, as the published reports show them.
-    ``scored_plays`` counts predicted plays.
+    games. Scored plays have both scores, predicted plays a probability; the
+    two sets are independent. A tie is an ``Away`` win, and the largest leads
+    are not floored at zero, as the published reports show them.
+    ``scored_plays`` counts predicted plays. All measures but the lead changes
+    are one partial aggregate per game; lead changes come from
+    :func:`lead_change_counts` and are joined on the game id.
     """
     p = F.col("home_win_probability")
     has_p = F.when(p.isNotNull(), play_order())
     lead_margin = F.when(both_scores(), F.col("score_margin"))
-    signed = _lead_signs(log, through_ties)
-    agg = signed.groupBy("game_id").agg(
+    agg = log.groupBy("game_id").agg(
         _scores_at(both_scores()).alias("_f"),
         F.min_by(p, has_p).alias("opening_home_win_probability"),
         F.max_by(p, has_p).alias("final_home_win_probability"),
         (F.max(p) - F.min(p)).alias("win_probability_swing"),
-        _lead_change_count().alias("lead_changes"),
         F.max(lead_margin).alias("largest_home_lead"),
         F.abs(F.min(lead_margin)).alias("largest_away_lead"),
         F.count(p).alias("scored_plays"),
         F.count(F.lit(1)).alias("total_plays"),
         F.count_if(both_scores()).alias("_n"))
+    changes = lead_change_counts(
+        log.where(both_scores()).select("game_id", *PLAY_ORDER, "score_margin"), through_ties)
     home, away = F.col("_f.home_score"), F.col("_f.away_score")
-    return agg.where(F.col("_n") > 0).select(
+    return agg.where(F.col("_n") > 0).join(changes, "game_id", "left").select(
         "game_id",
         home.alias("home_score_final"),
         away.alias("away_score_final"),
@@ -127,7 +149,8 @@ def game_stats(log: DataFrame, through_ties: bool = False) -> DataFrame:
         (home - away).alias("final_margin"),
         F.abs(home - away).alias("abs_final_margin"),
         "opening_home_win_probability", "final_home_win_probability", "win_probability_swing",
-        "lead_changes", "largest_home_lead", "largest_away_lead", "scored_plays", "total_plays")
+        F.coalesce(F.col("lead_changes"), F.lit(0)).alias("lead_changes"),
+        "largest_home_lead", "largest_away_lead", "scored_plays", "total_plays")
 
 
 GAME_COLUMNS = ["game_id", "game_date", "short_name", "status", "home_team_abbrev",

@@ -7,10 +7,10 @@ model that wrote its predictions most recently, with no fallback to others.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtline.operators.common import by_game, only_game
+from courtline.operators.common import only_game
 
 PLAY_LOG_COLUMNS = ["game_id", "play_id", "sequence_number", "period", "clock_display",
                     "home_score", "away_score", "score_margin", "play_type_text", "text"]
@@ -42,17 +42,14 @@ def latest_model(predictions: DataFrame) -> DataFrame:
 def latest_model_probabilities(predictions: DataFrame) -> DataFrame:
     """(game_id, play_id, home_win_probability) of each game's latest model.
 
-    Input should be partitioned by game (see :func:`by_game`). The store is
-    built once; the latest model is picked with two windows over the same game
-    partitions (newest write per model, then the best model per game), so the
-    predictions are scanned and shuffled once.
+    The store and the latest-model pick are partial aggregates; their join is
+    on (game, model), where a game with very many predictions is split by
+    adaptive skew-join handling rather than sent to one task.
     """
     store = current_predictions(predictions)
-    per_model = F.max("scored_at").over(Window.partitionBy("game_id", "model_path"))
-    best = F.max(F.struct("_last", "model_path")).over(Window.partitionBy("game_id"))
-    picked = (store.withColumn("_last", per_model).withColumn("_best", best)
-              .where(F.col("model_path") == F.col("_best.model_path")))
-    return picked.select("game_id", "play_id", "home_win_probability")
+    latest = latest_model(predictions).select("game_id", "model_path")
+    return (store.join(latest, ["game_id", "model_path"], "inner")
+            .select("game_id", "play_id", "home_win_probability"))
 
 
 def play_log(plays: DataFrame, predictions: DataFrame, game_id: str | None = None,
@@ -60,11 +57,12 @@ def play_log(plays: DataFrame, predictions: DataFrame, game_id: str | None = Non
     """Every play (of one game if given) with its latest-model probability.
 
     The game filter is applied to both inputs before any shuffle, so a one-game
-    page reads only that game's rows.
+    page reads only that game's rows. Plays join probabilities on the full
+    (game, play) key.
     """
     cols = PLAY_LOG_COLUMNS + [c for c in (extra_columns or []) if c not in PLAY_LOG_COLUMNS]
-    p = by_game(only_game(plays, game_id).select(*cols))
-    probs = latest_model_probabilities(by_game(only_game(predictions, game_id)))
+    p = only_game(plays, game_id).select(*cols)
+    probs = latest_model_probabilities(only_game(predictions, game_id))
     log = p.join(probs, ["game_id", "play_id"], "left")
     return log.select(*PLAY_LOG_COLUMNS[:8], "home_win_probability", *PLAY_LOG_COLUMNS[8:],
                       *[c for c in cols if c not in PLAY_LOG_COLUMNS])

@@ -8,13 +8,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on: UTC wall clock (all stored times are UTC),
-#: adaptive execution for runtime re-planning and skew splitting, no web UI,
-#: and joins that accept an existing partitioning on a subset of their keys:
-#: plays and predictions are hash-partitioned on ``game_id`` once and joined
-#: on ``(game_id, play_id)`` without a second shuffle (a game is a few hundred
-#: plays, so that partitioning cannot run hot).
+#: adaptive execution for runtime re-planning and for splitting skewed join
+#: partitions (no key is assumed small: a single game id, model or run may
+#: hold a large share of all rows), and no web UI.
 DEFAULT_CONF = {
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

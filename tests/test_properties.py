@@ -108,3 +108,27 @@ def test_delete_games_cascades(spark, mid_dir):
     for n in counts:
         assert wh.read(n).count() == counts[n] - gone[n]
         assert wh.read(n).where(F.col("game_id") == victim).count() == 0
+
+
+def _brute_lead_changes(margins, through_ties):
+    signs = [(m > 0) - (m < 0) for m in margins if m is not None and (m != 0 or not through_ties)]
+    return sum(1 for a, b in zip(signs, signs[1:]) if a * b < 0)
+
+
+@SLOW
+@given(st.lists(st.lists(st.one_of(st.none(), st.integers(-3, 3)), min_size=1, max_size=40),
+                min_size=1, max_size=4),
+       st.booleans(), st.integers(1, 12))
+def test_segmented_lead_changes_match_brute_force(spark, games, through_ties, parts):
+    from courtline.operators.games import lead_change_counts
+    rows = [(f"g{gi}", seq + 1, f"p{seq:03d}", m) for gi, ms in enumerate(games)
+            for seq, m in enumerate(ms)]
+    # one game dominating the input, spread over many slices
+    rows += [("hot", i + 1, f"p{i:05d}", (-1) ** (i // 3)) for i in range(300)]
+    df = spark.createDataFrame(rows, "game_id string, sequence_number int, play_id string, "
+                                     "score_margin int")
+    got = {r["game_id"]: r["lead_changes"]
+           for r in lead_change_counts(df, through_ties, num_partitions=parts).collect()}
+    for gi, ms in enumerate(games):
+        assert got[f"g{gi}"] == _brute_lead_changes(ms, through_ties)
+    assert got["hot"] == _brute_lead_changes([(-1) ** (i // 3) for i in range(300)], through_ties)
