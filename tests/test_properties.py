@@ -132,3 +132,27 @@ def test_segmented_lead_changes_match_brute_force(spark, games, through_ties, pa
     for gi, ms in enumerate(games):
         assert got[f"g{gi}"] == _brute_lead_changes(ms, through_ties)
     assert got["hot"] == _brute_lead_changes([(-1) ** (i // 3) for i in range(300)], through_ties)
+
+
+def test_legacy_play_table_is_moved_aside(spark):
+    wh = Warehouse(spark, scratch_path(spark, "wh-legacy"))
+    # a play table from an older layout: no play_id or sequence_number
+    spark.createDataFrame([("g1", "made up")], "game_id string, text string").write.parquet(
+        wh.path("plays"))
+    created = wh.ensure_tables(("plays",), now=dt.datetime(2026, 1, 2, 3, 4, 5))
+    assert created == ["plays"]
+    assert wh.exists("play_by_play_legacy_20260102030405")
+    assert wh.read("plays").count() == 0
+    assert "play_id" in wh.read("plays").columns
+
+
+def test_distinct_counts_within_five_percent(spark, mid_dir):
+    from courtline.operators.reports import distinct_counts_approx
+    from courtline.sources.tables import Tables
+    tb = Tables(spark, mid_dir)
+    est = distinct_counts_approx(tb.plays, tb.predictions).first()
+    exact = (tb.plays.select("game_id").distinct().count(),
+             tb.predictions.select("game_id", "play_id").distinct().count(),
+             tb.predictions.select("model_path").distinct().count())
+    for e, x in zip((est["games_with_plays"], est["scored_plays"], est["models"]), exact):
+        assert abs(e - x) <= 0.05 * x
