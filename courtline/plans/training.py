@@ -129,6 +129,14 @@ def score_plays(spark: SparkSession, plays: DataFrame, model_path: str,
         (F.col("model_path") == model_path) & (F.col("scored_at") == F.lit(when)))
 
 
+def scoring_report(scored: DataFrame, model_path: str, game_id: str | None = None) -> DataFrame:
+    """One row of what a scoring run did: the model, the rows it scored and
+    the game it was limited to (NULL for all games)."""
+    return scored.agg(F.count(F.lit(1)).alias("scored_rows")).select(
+        F.lit(model_path).alias("model_path"), "scored_rows",
+        F.lit(game_id).cast("string").alias("game_id"))
+
+
 def score_states(spark: SparkSession, states: DataFrame, model_path: str,
                  rejected_path: str | None = None) -> DataFrame:
     """Probability, model path and feature map of every accepted game state.
