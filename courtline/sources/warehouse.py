@@ -2,7 +2,8 @@
 cascade-delete writes.
 
 Layout: ``<root>/<table>`` is a Parquet folder partitioned by ``bucket =
-pmod(xxhash64(game_id), buckets)``, one file per bucket and write, sorted by
+pmod(xxhash64(game_id), buckets)``, normally one file per bucket and write (an
+oversized bucket is split across tasks), sorted by
 game and play order so a one-game read skips other row groups. Choose
 ``buckets`` so a bucket holds on the order of a gigabyte. A merge rewrites only
 the buckets its new rows touch: the merged rows of those buckets are staged
@@ -120,8 +121,10 @@ class Warehouse:
         return created
 
     def _laid_out(self, name: str, rows: DataFrame) -> DataFrame:
-        """One task per bucket (so one file per bucket), sorted for pruning."""
-        return rows.repartition("bucket").sortWithinPartitions("bucket", *SORT[name])
+        """Cluster rows by bucket (normally one file per bucket), sorted for
+        pruning. A rebalance rather than a plain repartition lets adaptive
+        execution split a bucket that a hot game makes too large for one task."""
+        return rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", *SORT[name])
 
     def _write_new(self, name: str, df: DataFrame) -> None:
         if name in BUCKETED:
