@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions.features import FEATURES, with_features
-from courtline.operators.common import PLAY_ORDER, is_eligible, only_game, play_order
+from courtline.operators.common import is_eligible, only_game, play_order
 from courtline.operators.ranking import prefix_sum
 
 ELIGIBLE_COLUMNS = ["game_id", "play_id", "sequence_number", "period", "seconds_remaining",
@@ -155,6 +155,6 @@ def training_checks(outcomes: DataFrame, split: DataFrame, min_games: int = 20)
                     reason.isNull().alias("passed"), reason.alias("reason")))
 
 
-__all__ = ["PLAY_ORDER", "eligible_plays", "eligibility_breakdown", "play_features",
+__all__ = ["eligible_plays", "eligibility_breakdown", "play_features",
            "training_frame", "game_outcomes", "validate_states", "accepted_states",
            "state_features", "split_games", "split_sizes", "training_checks"]
