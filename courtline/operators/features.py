@@ -56,16 +56,22 @@ def _all_features_known():
     return cond
 
 
-def training_frame(plays: DataFrame) -> DataFrame:
+def training_frame(plays: DataFrame, label_from: str = "eligible") -> DataFrame:
     """Features of eligible plays with no missing feature, labelled ``home_win``.
 
     The label comes from the game's last eligible play (even one later dropped
-    for a NULL period); a tie is 0. The label is a partial aggregate per game
+    for a NULL period); a tie is 0. Sub-minute clocks make late plays
+    ineligible, so that can differ from the real result: ``label_from="scored"``
+    takes the last play with both scores instead, as the reports do. The label is a partial aggregate per game
     joined back on the game id, so a game with very many plays is reduced
     map-side and split by skew-join handling instead of landing in one task.
     """
+    if label_from not in ("eligible", "scored"):
+        raise ValueError("label_from is 'eligible' or 'scored'")
     eligible = eligible_plays(plays)
-    labels = eligible.groupBy("game_id").agg(
+    source = eligible if label_from == "eligible" else plays.where(
+        F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
+    labels = source.groupBy("game_id").agg(
         F.max_by(F.struct("home_score", "away_score"), play_order()).alias("_last")).select(
         "game_id", F.when(F.col("_last.home_score") > F.col("_last.away_score"), 1)
         .otherwise(0).alias("home_win"))

@@ -97,6 +97,11 @@ def train_win_model(spark: SparkSession, plays: DataFrame, model_path: str,
         "log_loss double, roc_auc double, calibration_accuracy double")
 
 
+def load_metrics(spark: SparkSession, artifact_dir: str) -> DataFrame:
+    """The metrics a training run wrote (one row, ``features`` as an array)."""
+    return spark.read.json(f"{artifact_dir}/training_metrics")
+
+
 def importance_frame(spark: SparkSession, importances: list[tuple[str, float]]) -> DataFrame:
     """(feature, importance, rank): rank 1 is the largest share, ties by name."""
     from pyspark.sql import Window

@@ -33,3 +33,26 @@ class Tables:
         if name in schemas.TABLES:
             return read_table(self.spark, self.base_dir, name)
         raise AttributeError(name)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str,
+                    properties: dict[str, str] | None = None,
+                    partition_column: str | None = None, lower_bound: int | None = None,
+                    upper_bound: int | None = None, num_partitions: int | None = None
+                    ) -> DataFrame:
+    """Read a warehouse table kept in a relational database, typed like ours.
+
+    ``name`` picks the declared schema the columns are cast to. With a numeric
+    ``partition_column`` and bounds, the read is split into ``num_partitions``
+    parallel range queries instead of one connection.
+    """
+    schema = schemas.TABLES[name]
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", lower_bound).option("upperBound", upper_bound)
+                  .option("numPartitions", num_partitions or 8))
+    df = reader.load()
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -171,3 +171,13 @@ def test_tie_is_an_away_win(spark):
     rows = [("g1", "a", 1, 3, 3, "0:00", 4, 0)]
     log = plays_frame(spark, rows).withColumn("home_win_probability", F.lit(0.5))
     assert g.game_stats(log).first()["winner"] == "Away"
+
+
+def test_label_from_scored_uses_the_report_final(spark):
+    # the last play has a sub-minute clock: not eligible, but it has both scores
+    rows = [("g1", "a", 1, 2, 0, "1:00", 4, 60), ("g1", "b", 2, 2, 3, "0:05.1", 4, None)]
+    plays = plays_frame(spark, rows)
+    assert fe.training_frame(plays).first()["home_win"] == 1
+    assert fe.training_frame(plays, label_from="scored").first()["home_win"] == 0
+    with pytest.raises(ValueError):
+        fe.training_frame(plays, label_from="other")

@@ -71,6 +71,7 @@ def test_artifacts_and_run_row(spark, trained):
     root = trained["root"]
     text = spark.read.text(f"{root}/artifacts/training_metrics").first()["value"]
     metrics = json.loads(text)
+    assert tr.load_metrics(spark, f"{root}/artifacts").first()["features"] == FEATURES
     assert metrics["features"] == FEATURES
     bins = spark.read.option("header", True).csv(f"{root}/artifacts/calibration_bins")
     assert bins.agg(F.sum(F.col("samples").cast("long"))).first()[0] == metrics["test_rows"]
