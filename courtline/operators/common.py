@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.operators.ranking import prefix_sum
+from courtline.operators.ranking import pinned
 
 #: Play order within a game: feed position, then play id as text. Stale plays
 #: of a reloaded game can share a sequence number, so the id breaks the tie.
@@ -34,10 +34,27 @@ def only_game(df: DataFrame, game_id: str | None) -> DataFrame:
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Number rows 1, 2, ... in a total ``order`` without gathering them in one task.
 
-    The order must be total (end it with a unique key).
+    The order must be total (end it with a unique key). Rows are
+    range-partitioned and sorted, then pinned by a checkpoint; a row's number
+    is its index inside its partition plus the rows of all earlier
+    partitions. The per-partition counts are one row per partition, so that
+    small table is broadcast and the rows are not shuffled again.
     """
-    ranked = prefix_sum(df.withColumn("_all", F.lit(0)), ["_all"], order, F.lit(1), "_before")
-    return ranked.withColumn(name, (F.col("_before") + 1).cast("int")).drop("_all", "_before")
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = pinned(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                    .withColumn("_slice", F.spark_partition_id()))
+    # the id's low 33 bits count rows within the partition, in the pinned order
+    indexed = ranged.withColumn(
+        "_i", F.monotonically_increasing_id() - F.shiftleft(F.col("_slice").cast("long"), 33))
+    counts = ranged.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_all", F.lit(0))
+    earlier = Window.partitionBy("_all").orderBy("_slice").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = counts.select("_slice", F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+                            .alias("_offset"))
+    out = indexed.join(F.broadcast(offsets), "_slice")
+    return out.withColumn(name, (F.col("_offset") + F.col("_i") + 1).cast("int")).drop(
+        "_slice", "_i", "_offset")
 
 
 def latest_row(df: DataFrame, keys: list[str], order: list[str], cols: list[str]) -> DataFrame:

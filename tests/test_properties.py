@@ -156,3 +156,18 @@ def test_distinct_counts_within_five_percent(spark, mid_dir):
              tb.predictions.select("model_path").distinct().count())
     for e, x in zip((est["games_with_plays"], est["scored_plays"], est["models"]), exact):
         assert abs(e - x) <= 0.05 * x
+
+
+@SLOW
+@given(st.lists(st.tuples(st.sampled_from(["x", "y", None]), st.integers(-5, 5)),
+                min_size=1, max_size=80), st.integers(1, 9))
+def test_positions_match_sorted_order(spark, rows, parts):
+    from pyspark.sql import Window
+    from courtline.operators.common import with_position
+    keyed = [(a, b, i) for i, (a, b) in enumerate(rows)]
+    df = spark.createDataFrame(keyed, "a string, b int, k int").repartition(parts)
+    order = [F.col("a").desc_nulls_last(), F.col("b").asc(), F.col("k").asc()]
+    got = {r["k"]: r["position"] for r in with_position(df, order).collect()}
+    want = {r["k"]: r["p"] for r in df.withColumn(
+        "p", F.row_number().over(Window.orderBy(*order))).collect()}
+    assert got == want
