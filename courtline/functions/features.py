@@ -56,7 +56,7 @@ def with_features(df: DataFrame, late_game_seconds: int = LATE_GAME_SECONDS) ->
     return df.withColumns(feature_columns(late_game_seconds))
 
 
-def feature_map(prefix_cols: list[str] | None = None) -> Column:
+def feature_map() -> Column:
     """A ``MAP<STRING, DOUBLE>`` of feature name to value, in model order."""
     pairs = []
     for name in FEATURES:
