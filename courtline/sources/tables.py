@@ -19,7 +19,9 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table by name with its declared schema."""
     schema = schemas.TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(base_dir, name))
+    df = spark.read.schema(schema).parquet(table_path(base_dir, name))
+    # a bucketed warehouse table also carries its partition column; keep the declared ones
+    return df.select(*schema.fieldNames())
 
 
 class Tables:

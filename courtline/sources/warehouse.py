@@ -1,7 +1,7 @@
 """The warehouse: keyed Parquet tables with merge (upsert), append and
 cascade-delete writes.
 
-Layout: ``<root>/<table>`` is a Parquet folder partitioned by ``bucket =
+Layout: ``<root>/<table>.parquet`` is a Parquet folder partitioned by ``bucket =
 pmod(xxhash64(game_id), buckets)``, normally one file per bucket and write (an
 oversized bucket is split across tasks), sorted by
 game and play order so a one-game read skips other row groups. Choose
@@ -68,7 +68,9 @@ class Warehouse:
 
     # -- paths and the file system -------------------------------------------------
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """``<root>/<name>.parquet``, the layout the table readers expect, so
+        every job can run on a warehouse root directly."""
+        return f"{self.root}/{name}.parquet"
 
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm

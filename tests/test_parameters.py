@@ -102,3 +102,12 @@ def test_filters(spark, mid_dir):
     month = picked[0]["month"]
     if month:
         assert all(x["month"] == month for x in r.filter_games(gws, tb.games, month=month).collect())
+
+
+def test_reports_run_on_a_warehouse_root(spark, mid_dir):
+    wh = warehouse_from(spark, mid_dir, ("games", "plays", "predictions"))
+    tb = Tables(spark, mid_dir)
+    wh.load("training_runs", tb.training_runs)
+    got = sorted(R.standings(spark, wh.root).collect())
+    assert got == sorted(R.standings(spark, mid_dir).collect())
+    assert Tables(spark, wh.root).plays.columns == tb.plays.columns
