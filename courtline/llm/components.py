@@ -1,0 +1,42 @@
+"""Connected components of a graph stored as a table of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _star(edges: DataFrame) -> DataFrame:
+    """Link the larger ends around each node, and the node, to the smallest end."""
+    # aggregated before it is joined: a node with very many edges is reduced in every task
+    least = edges.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
+    return edges.join(least, "a")
+
+
+def connected(edges: DataFrame) -> DataFrame:
+    """(id, component) of every node of the undirected edges (a, b); a component is
+    named by its smallest id. Edges from a node to itself and repeated edges do no
+    harm, and no edges give no rows.
+
+    Large-star and small-star steps alternate until each node is linked to its
+    component's smallest one: a number of rounds that grows with the logarithm of
+    the graph. Edges are checkpointed in each round and never leave the executors.
+    """
+    nodes = edges.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    links = (edges.where(F.col("a") != F.col("b"))
+             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+             .distinct().checkpoint())
+    before = None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before or not state[0]:
+            break
+        before = state
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = (_star(both).where(F.col("b") > F.col("a"))
+                 .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
+        small = _star(large).select(F.explode(F.array("a", "b")).alias("a"),
+                                    F.col("least").alias("b"))
+        links = small.where(F.col("a") != F.col("b")).distinct().checkpoint()
+    return (nodes.join(links.withColumnRenamed("a", "id"), "id", "left")
+            .select("id", F.coalesce("b", "id").alias("component")))
