@@ -23,14 +23,15 @@ from pyspark.sql import functions as F
 
 #: Default tokenizer file below the folder named by TOKENIZER_DIR.
 DEFAULT_FILE = "word_bpe_49k.json"
-#: Chunks a worker remembers (about 80 MB).
-MEMO_CHUNKS = 400_000
+#: Chunks a worker remembers (about 200 MB).
+MEMO_CHUNKS = 1_000_000
 
 #: White space to Python but not to the tokenizer's patterns.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
-#: Letters and a closing run of punctuation: two words in any of these tokenizers.
-_PLAIN_CHUNK = re.compile(r"([A-Za-z]+)([.,;:!?|*$%&#]*)")
+#: Letters and a closing run of punctuation: the tokenizer takes them for two words.
+_LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
+_PLAIN_CHUNK = re.compile(rf"([{_LETTERS}]+)([.,;:!?|*$%&#]*)")
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -85,7 +86,9 @@ class Codec:
         for token, i in [*self._ids.items(), *added.items()]:
             self._tokens[i] = token
         self._chunks = _Memo(self._encode_chunk, MEMO_CHUNKS)
-        self._words = _Memo(self._encode_word, MEMO_CHUNKS)
+        # how the tokenizer spells the bytes of letters beyond ASCII
+        self._as_bytes = {c: self._library.pre_tokenizer.pre_tokenize_str(chr(c))[0][0]
+                          for c in range(0xc0, 0x100) if chr(c).isalpha()}
 
     def encode(self, text: str | None) -> bytes:
         """Token ids of the whole text as little-endian unsigned 32-bit numbers."""
@@ -105,12 +108,15 @@ class Codec:
 
     def _encode_chunk(self, chunk: str) -> bytes:
         plain = _PLAIN_CHUNK.fullmatch(chunk)
-        if plain:
-            words = [plain[1].lower(), plain[2]] if plain[2] else [plain[1].lower()]
-        else:
+        if not plain:
             clean = self._library.normalizer.normalize_str(chunk)
-            words = [w for w, _ in self._library.pre_tokenizer.pre_tokenize_str(clean)]
-        return b"".join(map(self._words.__getitem__, words))
+            words = self._library.pre_tokenizer.pre_tokenize_str(clean)
+            return b"".join([self._encode_word(w) for w, _ in words])
+        letters, marks = plain.groups()
+        if marks and letters:
+            return self._chunks[letters] + self._chunks[marks]
+        word = letters.lower()
+        return self._encode_word(word if word.isascii() else word.translate(self._as_bytes))
 
     def _encode_word(self, word: str) -> bytes:
         ids, start = [], 0
