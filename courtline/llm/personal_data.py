@@ -157,16 +157,16 @@ def find_personal_data(df: DataFrame, key: str = "doc_id", text: str = "text") -
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """The text with every span, or run of overlapping spans, replaced by the first
-    one's kind in capitals and angle brackets."""
-    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])
-                                       .cast("struct<start:int,end:int,kind:string>")))
+    """The text with every span, or run of overlapping spans, replaced by the kind of
+    the first one (of those the longest) in capitals and angle brackets."""
+    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(
+        s["start"].alias("start"), (-s["end"]).alias("minus_end"), s["kind"].alias("kind"))))
 
     def replace(done: Column, span: Column) -> Column:
         kept = F.substring(text, done["at"] + 1, span["start"] - done["at"])
         mark = F.concat(kept, F.lit("<"), F.upper(span["kind"]), F.lit(">"))
         return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
+            F.greatest(done["at"], -span["minus_end"]).alias("at"),
             F.when(span["start"] >= done["at"], F.concat(done["parts"], F.array(mark)))
             .otherwise(done["parts"]).alias("parts"))
 
