@@ -22,6 +22,7 @@ def connected(edges: DataFrame) -> DataFrame:
     component's smallest one: a number of rounds that grows with the logarithm of
     the graph. Edges are checkpointed in each round and never leave the executors.
     """
+    edges = edges.select("a", "b").checkpoint()
     nodes = edges.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     links = (edges.where(F.col("a") != F.col("b"))
              .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
