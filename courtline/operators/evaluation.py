@@ -9,7 +9,7 @@ the counts without sorting a whole model's rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.operators.predictions import current_predictions
@@ -87,10 +87,10 @@ def log_loss(rows: DataFrame, group: str = "model_path", eps: float = LOG_LOSS_E
                                    F.avg(_log_loss_term(eps)).alias("log_loss"))
 
 
-def _auc_from_counts(counts: DataFrame, group: str, order: Column) -> DataFrame:
-    """AUC from per-score (pos, neg) counts: each positive wins against the
-    negatives scored lower and ties with the equal ones (half)."""
-    ranked = prefix_sum(counts, [group], [order], "_neg", "_below")
+def _auc_from_counts(ranked: DataFrame, group: str) -> DataFrame:
+    """AUC from per-score (pos, neg) counts and the negatives scored lower
+    (``_below``): each positive wins against those and ties with the equal ones
+    (half)."""
     agg = ranked.groupBy(group).agg(
         F.sum("_pos").alias("positives"), F.sum("_neg").alias("negatives"),
         F.sum(F.col("_pos").cast("double")
@@ -110,19 +110,25 @@ def _score_counts(rows: DataFrame, group: str, score: Column) -> DataFrame:
 
 def roc_auc(rows: DataFrame, group: str = "model_path") -> DataFrame:
     """Exact ROC AUC per group over all rows; NULL without both classes."""
-    return _auc_from_counts(_score_counts(rows, group, F.col("p")), group, F.col("_score"))
+    counts = _score_counts(rows, group, F.col("p"))
+    return _auc_from_counts(
+        prefix_sum(counts, [group], [F.col("_score")], "_neg", "_below"), group)
 
 
 def roc_auc_binned(rows: DataFrame, group: str = "model_path",
                    thresholds: int = AUC_THRESHOLDS) -> DataFrame:
     """ROC AUC from scores bucketed into at most ``thresholds`` equal-width bins.
 
-    Only ``groups x thresholds`` counts leave the map side; positives and
-    negatives stay exact.
+    Only ``groups x thresholds`` counts leave the map side, so a plain window
+    over each group's counts is enough; positives and negatives stay exact.
     """
     bucket = F.least(F.greatest(F.floor(F.col("p") * thresholds), F.lit(0)),
                      F.lit(thresholds - 1)).cast("int")
-    auc = _auc_from_counts(_score_counts(rows, group, bucket), group, F.col("_score"))
+    lower = (Window.partitionBy(group).orderBy("_score")
+             .rowsBetween(Window.unboundedPreceding, -1))
+    counts = _score_counts(rows, group, bucket).withColumn(
+        "_below", F.coalesce(F.sum("_neg").over(lower), F.lit(0)))
+    auc = _auc_from_counts(counts, group)
     return auc.withColumnRenamed("roc_auc", "roc_auc_approx")
 
 
@@ -130,20 +136,27 @@ def model_scorecard(rows: DataFrame, training_runs: DataFrame,
                     bins: int = DEFAULT_BINS) -> DataFrame:
     """Every scoring model's metrics on stored predictions beside the metrics
     recorded for its newest training run."""
-    base = rows.groupBy("model_path").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("game_id").alias("games"),
-        F.avg(F.pow(F.col("p") - F.col("y"), 2)).alias("brier_score"),
-        F.avg(_log_loss_term(LOG_LOSS_EPS)).alias("log_loss"),
-        F.avg("p").alias("mean_probability"),
-        F.avg(F.col("y").cast("double")).alias("home_win_rate"))
+    rows = rows.checkpoint()  # joined once for the sums and the exact AUC
+    # one pass: sums for each game and bin hold all that the other metrics need
+    sums = rows.groupBy("model_path", "game_id", probability_bin(F.col("p"), bins).alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("p").alias("p"), F.sum("y").alias("y"),
+        F.sum(F.pow(F.col("p") - F.col("y"), 2)).alias("squares"),
+        F.sum(_log_loss_term(LOG_LOSS_EPS)).alias("losses"))
+    binned = sums.groupBy("model_path", "bin").agg(
+        *[F.sum(c).alias(c) for c in ("n", "p", "y", "squares", "losses")])
+    games = sums.groupBy("model_path").agg(F.count_distinct("game_id").alias("games"))
+    total = F.sum("n")
+    base = binned.groupBy("model_path").agg(
+        total.alias("rows"), (F.sum("squares") / total).alias("brier_score"),
+        (F.sum("losses") / total).alias("log_loss"), (F.sum("p") / total).alias("mean_probability"),
+        (F.sum("y") / total).alias("home_win_rate"),
+        (1 - F.sum(F.abs(F.col("p") - F.col("y"))) / total).alias("calibration_accuracy"))
     auc = roc_auc(rows).select("model_path", "roc_auc")
-    cal = calibration_accuracy(calibration_bins(rows, bins)).select("model_path",
-                                                                   "calibration_accuracy")
     recorded = training_runs.groupBy("model_path").agg(
         F.max(F.struct("created_at", "run_id", "roc_auc")).alias("_r")).select(
         "model_path", F.col("_r.roc_auc").alias("recorded_roc_auc"),
         F.col("_r.created_at").alias("recorded_at"))
-    return (base.join(auc, "model_path").join(cal, "model_path")
+    return (base.join(auc, "model_path").join(games, "model_path")
             .join(recorded, "model_path", "left")
             .select("model_path", "rows", "games", "brier_score", "log_loss", "roc_auc",
                     "calibration_accuracy", "mean_probability", "home_win_rate",

@@ -1,9 +1,9 @@
 """Per-game measures: final scores, lead changes, probability range, game stats.
 
 Every measure is one pass over the plays of all games: ordered picks are
-``max_by`` / ``min_by`` on the play order (a partial aggregate, not a sort), and
-the only ordered scan, the lead-change count, runs on range-partitioned slices
-of the play order, so no game is gathered in one task however large it is.
+``max_by`` / ``min_by`` on the play order, reduced in every task before rows move,
+and the only ordered scan, the lead-change count, runs on blocks of consecutive
+plays, so no game is gathered in one task however large it is.
 """
 
 from __future__ import annotations
@@ -40,27 +40,28 @@ def final_scores(plays: DataFrame) -> DataFrame:
         F.col("_l.away_score").alias("label_away_score"))
 
 
+#: Sequence numbers in one block of plays that is scanned in order.
+BLOCK_PLAYS = 4096
+
+
 def lead_change_counts(rows: DataFrame, through_ties: bool = False,
-                       num_partitions: int | None = None) -> DataFrame:
+                       block_plays: int = BLOCK_PLAYS) -> DataFrame:
     """(game_id, lead_changes) for every game in ``rows`` (plays with both
     scores: game_id, sequence_number, play_id, score_margin).
 
     A lead change is a pair of consecutive counted plays (non-NULL margin;
     with ``through_ties`` also non-zero) whose margin signs multiply below
     zero. Counting needs play order, but a game may be huge, so it is not
-    gathered in one task: plays are range-partitioned by (game, play order),
-    each slice counts its own changes and reports its first and last sign,
-    and the slices of a game are stitched in order (a game spans few slices).
-    Everything stays in one branch of the plan, so slice ids need no pinning.
+    gathered in one task: each block of ``block_plays`` sequence numbers counts
+    its own changes and reports its first and last sign, and the blocks of a
+    game are stitched in order.
     """
     counted = F.col("score_margin").isNotNull()
     if through_ties:
         counted = counted & (F.col("score_margin") != 0)
-    n = num_partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    signed = (rows.select("game_id", *PLAY_ORDER,
-                          F.when(counted, F.signum("score_margin")).alias("_sign"))
-              .repartitionByRange(n, "game_id", *PLAY_ORDER)
-              .withColumn("_slice", F.spark_partition_id()))
+    signed = rows.select("game_id", *PLAY_ORDER,
+                         F.when(counted, F.signum("score_margin")).alias("_sign"),
+                         F.floor(F.col("sequence_number") / block_plays).alias("_slice"))
     earlier = (Window.partitionBy("game_id", "_slice").orderBy(*PLAY_ORDER)
                .rowsBetween(Window.unboundedPreceding, -1))
     local = signed.withColumn("_prev", F.last("_sign", ignorenulls=True).over(earlier))
@@ -113,7 +114,8 @@ def latest_probability(log: DataFrame) -> DataFrame:
                       F.col("_l.home_win_probability").alias("home_win_probability"))
 
 
-def game_stats(log: DataFrame, through_ties: bool = False) -> DataFrame:
+def game_stats(log: DataFrame, through_ties: bool = False,
+               plays: DataFrame | None = None) -> DataFrame:
     """Fourteen measures per game with at least one scored play.
 
     ``log`` is a play log (plays with their latest-model probability) for all
@@ -122,7 +124,9 @@ def game_stats(log: DataFrame, through_ties: bool = False) -> DataFrame:
     are not floored at zero, as the published reports show them.
     ``scored_plays`` counts predicted plays. All measures but the lead changes
     are one partial aggregate per game; lead changes come from
-    :func:`lead_change_counts` and are joined on the game id.
+    :func:`lead_change_counts` and are joined on the game id. They need no
+    probability: given the ``plays`` behind the log, they are counted from
+    those, and the log is built only once.
     """
     p = F.col("home_win_probability")
     has_p = F.when(p.isNotNull(), play_order())
@@ -138,7 +142,8 @@ def game_stats(log: DataFrame, through_ties: bool = False) -> DataFrame:
         F.count(F.lit(1)).alias("total_plays"),
         F.count_if(both_scores()).alias("_n"))
     changes = lead_change_counts(
-        log.where(both_scores()).select("game_id", *PLAY_ORDER, "score_margin"), through_ties)
+        (log if plays is None else plays).where(both_scores())
+        .select("game_id", *PLAY_ORDER, "score_margin"), through_ties)
     home, away = F.col("_f.home_score"), F.col("_f.away_score")
     return agg.where(F.col("_n") > 0).join(changes, "game_id", "left").select(
         "game_id",

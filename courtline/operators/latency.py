@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.operators.ranking import kth_smallest
@@ -49,16 +49,25 @@ def latency_summary(log: DataFrame) -> DataFrame:
         F.coalesce("max_ms", zero).alias("max_ms"))
 
 
+#: Equal steps at which a run's sketch is read.
+SKETCH_STEPS = 2000
+
+
 def latency_percentiles_approx(log: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate p50 / p95 / p99 of successful latencies per run.
 
-    A Greenwald-Khanna sketch per run (``percentile_approx``) returns stored
-    latencies whose rank is within ``n / accuracy`` of the target; the sketch
-    merges across tasks, so no run is gathered in one place.
+    A Greenwald-Khanna sketch per run (``percentile_approx``) merges across tasks,
+    so no run is gathered in one place. It is read at fixed steps, and each
+    percentile takes the step that falls on the rank nearest to ``q * (n - 1)``:
+    exact for small runs, and within a small part of 1% of ``n`` for large ones.
     """
-    ok = log.where(F.col("ok"))
-    agg = ok.groupBy("run_id").agg(
+    steps = [i / SKETCH_STEPS for i in range(SKETCH_STEPS + 1)]
+    agg = log.where(F.col("ok")).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("successes"),
-        F.percentile_approx("latency_ms", list(PERCENTILES.values()), accuracy).alias("_q"))
-    return agg.select("run_id", "successes",
-                      *[F.col("_q")[i].alias(name) for i, name in enumerate(PERCENTILES)])
+        F.percentile_approx("latency_ms", steps, accuracy).alias("_values"))
+
+    def at(q: float) -> Column:
+        rank = F.bround((F.col("successes") - 1) * F.lit(q), 0)
+        return F.get("_values", F.round((rank + 0.5) / F.col("successes") * SKETCH_STEPS).cast("int"))
+
+    return agg.select("run_id", "successes", *[at(q).alias(n) for n, q in PERCENTILES.items()])

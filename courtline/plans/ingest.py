@@ -53,7 +53,7 @@ def ingest_feed(spark: SparkSession, landing_dir: str, warehouse: Warehouse,
     source = feed.run_source(days).first()["source"]
     requested = worklist.count()
     run_id = run_id or str(uuid.uuid4())
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    started = dt.datetime.now(dt.timezone.utc)
     warehouse.append("ingest_runs", _run_row(
         spark, run_id=run_id, started_at=started, source=source, requested_events=requested,
         successful_events=0, total_plays=0, status="running"))
@@ -63,14 +63,10 @@ def ingest_feed(spark: SparkSession, landing_dir: str, warehouse: Warehouse,
         docs = feed.current_documents(wanted).checkpoint()
         counts = docs.agg(
             F.count(F.lit(1)).alias("n"),
-            F.sum(F.coalesce(F.size(F.try_variant_get("doc", "$.plays", "array<variant>")),
-                             F.lit(0))).alias("plays")).first()
+            F.sum(feed.play_count()).alias("plays")).first()
         successful, total_plays = counts["n"], int(counts["plays"] or 0)
-        bad = (feed.quarantine_fetches(wanted)
-               .withColumn("run_id", F.lit(run_id))
-               .withColumn("quarantined_at", F.current_timestamp()))
-        warehouse.append("quarantine", bad)
-        written_at = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+        warehouse.quarantine(feed.quarantine_fetches(wanted), run_id)
+        written_at = F.lit(dt.datetime.now(dt.timezone.utc))
         warehouse.merge("games", nz.normalize_games(docs), written_at)
         warehouse.merge("plays", nz.dedupe_plays(nz.normalize_plays(docs)), written_at)
         status = "success" if successful == requested else "failed"
@@ -82,7 +78,7 @@ def ingest_feed(spark: SparkSession, landing_dir: str, warehouse: Warehouse,
     finally:
         warehouse.append("ingest_runs", _run_row(
             spark, run_id=run_id, started_at=started,
-            finished_at=dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), source=source,
+            finished_at=dt.datetime.now(dt.timezone.utc), source=source,
             requested_events=requested, successful_events=successful, total_plays=total_plays,
             status=status, error=error))
     return spark.createDataFrame([(requested, successful, total_plays, status)], RESULT_SCHEMA)

@@ -8,6 +8,7 @@ from courtline.operators import games as g
 from courtline.operators import predictions as pr
 from courtline.operators import reports as r
 from courtline.operators import teams as t
+from courtline.operators.common import only_game
 from courtline.sources.tables import Tables
 
 
@@ -15,8 +16,12 @@ def _log(tb: Tables, game_id: str | None = None) -> DataFrame:
     return pr.play_log(tb.plays, tb.predictions, game_id)
 
 
-def _gws(tb: Tables) -> DataFrame:
-    return g.games_with_stats(tb.games, g.game_stats(_log(tb)))
+def _stats(tb: Tables, game_id: str | None = None) -> DataFrame:
+    return g.game_stats(_log(tb, game_id), plays=only_game(tb.plays, game_id))
+
+
+def _gws(tb: Tables, game_id: str | None = None) -> DataFrame:
+    return g.games_with_stats(only_game(tb.games, game_id), _stats(tb, game_id))
 
 
 def current_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,7 +53,7 @@ def latest_probability(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def game_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return g.game_stats(_log(Tables(spark, base_dir)))
+    return _stats(Tables(spark, base_dir))
 
 
 def games_with_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,16 +98,18 @@ def filter_games(spark: SparkSession, base_dir: str, team: str | None = None,
     return r.filter_games(_gws(tb), tb.games, team, month, min_swing)
 
 
-def newest_game(spark: SparkSession, base_dir: str) -> DataFrame:
+def newest_game(spark: SparkSession, base_dir: str) -> str | None:
     """The id of the newest dated game, the page the report opens on."""
-    return r.game_list(Tables(spark, base_dir).games).where("position = 1").select("game_id")
+    games = Tables(spark, base_dir).games.select("game_id", "game_date")
+    first = games.orderBy(*r.newest_first()).first()
+    return first["game_id"] if first else None
 
 
 def game_detail(spark: SparkSession, base_dir: str, game_id: str | None = None) -> DataFrame:
     """One game's row; without ``game_id`` the newest game is shown."""
-    tb = Tables(spark, base_dir)
-    pick = game_id if game_id is not None else newest_game(spark, base_dir)
-    return r.game_detail(_gws(tb), pick)
+    # the id is known before the plan is made, so it reaches every scan
+    pick = game_id if game_id is not None else newest_game(spark, base_dir) or ""
+    return r.game_detail(_gws(Tables(spark, base_dir), pick), pick)
 
 
 def game_detail_plays(spark: SparkSession, base_dir: str, game_id: str) -> DataFrame:
@@ -126,7 +133,7 @@ def game_captions(spark: SparkSession, base_dir: str) -> DataFrame:
 def season_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     tb = Tables(spark, base_dir)
     log = _log(tb)
-    gws = g.games_with_stats(tb.games, g.game_stats(log))
+    gws = g.games_with_stats(tb.games, g.game_stats(log, plays=tb.plays))
     return r.season_summary(tb.games, log, gws, tb.training_runs)
 
 

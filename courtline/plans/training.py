@@ -32,7 +32,8 @@ class TrainingCheckFailed(RuntimeError):
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    """The present instant; the zone stays on it, so the session can't misread it."""
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def train_win_model(spark: SparkSession, plays: DataFrame, model_path: str,

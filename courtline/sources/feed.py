@@ -2,9 +2,11 @@
 what the scoreboards list.
 
 A landed fetch is one row with the raw JSON text. It is *good* when the fetch
-did not fail and its text parses as a JSON object; an empty object ``{}`` is
-good. Parsing uses Spark's VARIANT type, so documents of any shape are read
-once and fields are extracted by path afterwards.
+did not fail and its text is one JSON object; an empty object ``{}`` is good,
+and so is one that repeats a key. A document's plays are taken out as texts and
+parsed one by one, so its length is not bounded by what one parsed value may
+hold. Only a single text value of over 20 million characters can't be read; its
+document counts as unparseable.
 """
 
 from __future__ import annotations
@@ -20,14 +22,37 @@ from courtline.operators.common import with_position
 _OBJECT_START = r"^[ \t\r\n]*\{"
 
 
-def parsed(text: Column) -> Column:
-    """VARIANT of the text, NULL when it is not valid JSON."""
-    return F.try_parse_json(text)
+def is_json(text: Column) -> Column:
+    """True when ``text`` is one JSON value with nothing behind it."""
+    elements = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    return F.coalesce(elements == 1, F.lit(False))
 
 
 def is_object(text: Column) -> Column:
-    """True when ``text`` is valid JSON and an object (checked without walking it)."""
-    return F.coalesce(parsed(text).isNotNull() & text.rlike(_OBJECT_START), F.lit(False))
+    """True when ``text`` is one JSON object."""
+    return is_json(text) & F.coalesce(text.rlike(_OBJECT_START), F.lit(False))
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let parsed JSON objects repeat a key (the last one counts), as the feed's do."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def opened(documents: DataFrame) -> DataFrame:
+    """(event_id, fetch_id, fetched_at, header, plays) of good documents: the header
+    as VARIANT, the elements of ``plays`` as JSON texts (NULL without such an array)."""
+    allow_repeated_keys(documents.sparkSession)
+    parts = F.from_json("payload", "header string, plays array<string>")
+    # a null element comes out as NULL, and its text is null
+    texts = F.transform("_parts.plays", lambda play: F.coalesce(play, F.lit("null")))
+    return documents.withColumn("_parts", parts).select(
+        "event_id", "fetch_id", "fetched_at",
+        F.try_parse_json("_parts.header").alias("header"), texts.alias("plays"))
+
+
+def play_count() -> Column:
+    """Length of a document's plays array, 0 without one."""
+    return F.when(F.col("plays").isNotNull(), F.size("plays")).otherwise(0)
 
 
 def good_fetch() -> Column:
@@ -39,7 +64,7 @@ def quarantine_fetches(summaries: DataFrame) -> DataFrame:
     payload = F.col("payload")
     reason = (F.when(F.col("error").isNotNull(), F.lit("fetch_error"))
               .when(payload.isNull(), F.lit("missing_payload"))
-              .when(parsed(payload).isNull(), F.lit("unparseable"))
+              .when(~is_json(payload), F.lit("unparseable"))
               .when(~payload.rlike(_OBJECT_START), F.lit("not_object")))
     return (summaries.select("fetch_id", "event_id", reason.alias("reason"), "error")
             .where(F.col("reason").isNotNull()))
@@ -58,23 +83,16 @@ def latest_summaries(summaries: DataFrame) -> DataFrame:
 
 
 def current_documents(summaries: DataFrame) -> DataFrame:
-    """The documents ingest loads: one parsed document per event.
+    """The documents ingest loads: the newest good one of each event, ``opened``.
 
-    Columns: event_id, fetch_id, fetched_at, doc (VARIANT). Each payload is
-    parsed once; the newest good fetch per event is picked with a ``max_by``
-    aggregate that carries the parsed document, so map-side partial
-    aggregation drops older versions before anything is shuffled.
+    It is picked with a ``max_by`` aggregate that carries the text, so older
+    versions are dropped in every task before anything is shuffled, and only
+    current documents are taken apart.
     """
-    parsed_rows = summaries.select(
-        "event_id", "fetch_id", "fetched_at", good_fetch().alias("_good"),
-        parsed(F.col("payload")).alias("_doc"))
-    version = F.when(F.col("_good"), F.struct("fetched_at", "fetch_id"))
-    best = parsed_rows.groupBy("event_id").agg(
-        F.max_by(F.struct("fetch_id", "fetched_at", "_doc"), version).alias("_b"),
-        F.count_if(F.col("_good")).alias("_n"))
-    return best.where(F.col("_n") > 0).select(
-        "event_id", F.col("_b.fetch_id").alias("fetch_id"),
-        F.col("_b.fetched_at").alias("fetched_at"), F.col("_b._doc").alias("doc"))
+    version = F.struct("fetched_at", "fetch_id")
+    best = summaries.where(good_fetch()).groupBy("event_id").agg(
+        F.max_by(F.struct("fetch_id", "fetched_at", "payload"), version).alias("_b"))
+    return opened(best.select("event_id", "_b.*"))
 
 
 def ingest_totals(summaries: DataFrame) -> DataFrame:
@@ -83,8 +101,7 @@ def ingest_totals(summaries: DataFrame) -> DataFrame:
                            F.count_if(~good_fetch()).alias("failed_fetches"))
     docs = current_documents(summaries).agg(
         F.count(F.lit(1)).alias("successful_events"),
-        F.sum(F.coalesce(F.size(F.try_variant_get("doc", "$.plays", "array<variant>")),
-                         F.lit(0))).alias("total_plays"))
+        F.sum(play_count()).alias("total_plays"))
     return events.crossJoin(docs).select(
         "requested_events", "successful_events",
         F.coalesce(F.col("total_plays"), F.lit(0)).cast("bigint").alias("total_plays"),
@@ -115,9 +132,10 @@ def scoreboard_event_ids(scoreboards: DataFrame) -> DataFrame:
 
     Numeric ids become their decimal text; text ids are kept exactly.
     """
+    allow_repeated_keys(scoreboards.sparkSession)
     boards = scoreboards.where(is_object(F.col("payload"))).select(
         "fetch_id", "game_day",
-        F.try_variant_get(parsed(F.col("payload")), "$.events", "array<variant>").alias("_ev"))
+        F.try_variant_get(F.try_parse_json("payload"), "$.events", "array<variant>").alias("_ev"))
     ids = boards.select("fetch_id", "game_day", F.explode("_ev").alias("_e")).select(
         "fetch_id", "game_day", F.try_variant_get("_e", "$.id", "string").alias("event_id"))
     return ids.where(F.col("event_id").isNotNull()).distinct()

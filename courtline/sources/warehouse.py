@@ -5,11 +5,15 @@ Layout: ``<root>/<table>.parquet`` is a Parquet folder partitioned by ``bucket =
 pmod(xxhash64(game_id), buckets)``, normally one file per bucket and write (an
 oversized bucket is split across tasks), sorted by
 game and play order so a one-game read skips other row groups. Choose
-``buckets`` so a bucket holds on the order of a gigabyte. A merge rewrites only
-the buckets its new rows touch: the merged rows of those buckets are staged
-under ``<root>/_staging`` and then swapped in with dynamic partition overwrite. The
-writer assumes a single writer per table and writes games before plays, so a
-failed run is repaired by running it again (merges are idempotent).
+``buckets`` so a bucket holds on the order of a gigabyte; the first write stores
+the number under ``<root>/_layout``, and it can't be changed afterwards.
+
+A merge reads and rewrites only the buckets its new rows touch: the merged rows of
+those buckets are staged under ``<root>/_staging`` and then swapped in with dynamic
+partition overwrite. A complete staging folder is the only full copy until the swap
+ends, so it is removed after success only, and the next write finishes a swap that
+was interrupted. There is a single writer at a time. It writes games before plays,
+so a failed run is repaired by running it again (merges are idempotent).
 """
 
 from __future__ import annotations
@@ -60,10 +64,16 @@ def bucket_of(game_id: Column, buckets: int) -> Column:
 class Warehouse:
     """Keyed tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+        """``buckets`` counts for a new warehouse; an existing one has its own, and
+        asking for another number is an error."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
+        stored = self._stored_buckets()
+        if buckets and stored and buckets != stored:
+            raise ValueError(f"{root} has {stored} buckets, not {buckets}")
+        self.buckets = stored or buckets or DEFAULT_BUCKETS
+        self._recovered = False
         checkpoint_root(spark)
 
     # -- paths and the file system -------------------------------------------------
@@ -81,6 +91,20 @@ class Warehouse:
         fs, p = self._fs(self.path(name))
         return fs.exists(p)
 
+    def _names(self, path: str) -> list[str]:
+        """Names in a folder; none if it doesn't exist."""
+        fs, p = self._fs(path)
+        return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+    def _mark(self, path: str) -> None:
+        fs, p = self._fs(path)
+        fs.create(p, True).close()
+
+    def _stored_buckets(self) -> int | None:
+        counts = [int(n.removeprefix("buckets-")) for n in self._names(f"{self.root}/_layout")
+                  if n.startswith("buckets-")]
+        return counts[0] if counts else None
+
     def _rename(self, src: str, dst: str) -> None:
         fs, s = self._fs(src)
         _, d = self._fs(dst)
@@ -93,11 +117,26 @@ class Warehouse:
         fs.delete(p, True)
 
     # -- reading -------------------------------------------------------------------
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, buckets: list[int] | None = None) -> DataFrame:
+        """A table's rows, or those in ``buckets`` of a bucketed one."""
         schema = WAREHOUSE_SCHEMAS[name]
-        df = self.spark.read.schema(schema).parquet(self.path(name))
+        if buckets is None:
+            df = self.spark.read.schema(schema).parquet(self.path(name))
+        else:
+            df = self._stored(name, buckets)
         return df.select(*schema.fieldNames())
 
+    def _stored(self, name: str, buckets: list[int]) -> DataFrame:
+        """Rows with their stored ``bucket``, which prunes the scan to ``buckets``."""
+        return (self.spark.read.schema(self._bucketed_schema(name)).parquet(self.path(name))
+                .where(F.col("bucket").isin(buckets)))
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that the games of ``rows`` belong to: as many numbers as the
+        warehouse has buckets at most."""
+        found = rows.select(bucket_of(F.col("game_id"), self.buckets).alias("bucket")).distinct()
+        return sorted(r["bucket"] for r in found.collect())
+
     # -- setup ---------------------------------------------------------------------
     def ensure_tables(self, names: tuple[str, ...] | None = None,
                       now: dt.datetime | None = None) -> list[str]:
@@ -105,6 +144,7 @@ class Warehouse:
         ``play_id`` or ``sequence_number`` is first moved aside as
         ``play_by_play_legacy_<UTC stamp>``. Returns the tables created."""
         created = []
+        self._recover()
         if self.exists("plays"):
             try:
                 cols = set(self.spark.read.parquet(self.path("plays")).columns)
@@ -130,6 +170,8 @@ class Warehouse:
 
     def _write_new(self, name: str, df: DataFrame) -> None:
         if name in BUCKETED:
+            if self._stored_buckets() is None:
+                self._mark(f"{self.root}/_layout/buckets-{self.buckets}")
             rows = df.withColumn("bucket", bucket_of(F.col("game_id"), self.buckets))
             self._laid_out(name, rows).write.mode("errorifexists").partitionBy(
                 "bucket").parquet(self.path(name))
@@ -156,21 +198,41 @@ class Warehouse:
         schema = WAREHOUSE_SCHEMAS[name]
         return T.StructType(schema.fields + [T.StructField("bucket", T.IntegerType())])
 
-    def _replace_buckets(self, name: str, rows: DataFrame) -> None:
-        """Overwrite exactly the buckets present in ``rows`` (staged first,
-        since a table cannot be overwritten while it is being read)."""
+    def quarantine(self, bad: DataFrame, run_id: str) -> None:
+        """Keep fetches that can't be loaded; one kept before stays as it is."""
+        new = bad.join(self.read("quarantine").select("fetch_id"), "fetch_id", "left_anti")
+        self.append("quarantine", new.withColumn("run_id", F.lit(run_id))
+                    .withColumn("quarantined_at", F.current_timestamp()))
+
+    def _replace_buckets(self, name: str, rows: DataFrame) -> list[int]:
+        """Overwrite exactly the buckets present in ``rows`` (staged first, since a
+        table cannot be overwritten while it is being read); returns those buckets."""
         staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
         self._laid_out(name, rows).write.mode("errorifexists").partitionBy("bucket").parquet(
             staging)
+        written = self._swap_in(name, staging)
+        self._remove_own(staging)
+        return written
+
+    def _swap_in(self, name: str, staging: str) -> list[int]:
         staged = self.spark.read.schema(self._bucketed_schema(name)).parquet(staging)
-        conf = self.spark.conf
-        previous = conf.get("spark.sql.sources.partitionOverwriteMode")
-        conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            staged.write.mode("overwrite").partitionBy("bucket").parquet(self.path(name))
-        finally:
-            conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-            self._remove_own(staging)
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "bucket").parquet(self.path(name))
+        return [int(n.removeprefix("bucket=")) for n in self._names(staging)
+                if n.startswith("bucket=")]
+
+    def _recover(self) -> None:
+        """Once per writer: finish swaps that were interrupted. Their staging folders
+        belong to an earlier run, so they are marked as applied and stay."""
+        if self._recovered:
+            return
+        self._recovered = True
+        for folder in self._names(f"{self.root}/_staging"):
+            staging = f"{self.root}/_staging/{folder}"
+            inside = self._names(staging)
+            if "_SUCCESS" in inside and "_applied" not in inside:
+                self._swap_in(folder.rpartition("-")[0], staging)
+                self._mark(f"{staging}/_applied")
 
     def merge(self, name: str, new_rows: DataFrame, written_at: Column | None = None) -> None:
         """Upsert ``new_rows`` into a keyed table, rewriting only touched buckets.
@@ -178,6 +240,7 @@ class Warehouse:
         Every column of a replaced row is overwritten, NULLs included;
         ``updated_at`` (games, plays) is the write time.
         """
+        self._recover()
         keys = KEYS[name]
         schema = WAREHOUSE_SCHEMAS[name]
         new = new_rows
@@ -188,45 +251,24 @@ class Warehouse:
         # reads them three times, and a lost executor must not re-derive them.
         new = (new.select(*[F.col(f.name).cast(f.dataType) for f in schema])
                .withColumn("bucket", bucket_of(F.col("game_id"), self.buckets))).checkpoint()
-        touched = new.select("bucket").distinct()
-        old = (self.spark.read.schema(schema).parquet(self.path(name))
-               .withColumn("bucket", bucket_of(F.col("game_id"), self.buckets))
-               .join(touched, "bucket", "left_semi"))
+        old = self._stored(name, self.buckets_of(new))
         self._replace_buckets(name, merge_rows(old, new, keys + ["bucket"]))
 
     def delete_games(self, game_ids: DataFrame) -> None:
-        """Remove the games and, by cascade, their plays and predictions."""
+        """Remove the games and, by cascade, their plays and predictions.
+
+        Dynamic overwrite leaves buckets without a row alone, so each bucket that
+        loses its last game is overwritten by an empty file: with buckets of the
+        intended size, few deletes do that to any.
+        """
+        self._recover()
         ids = game_ids.select(F.col("game_id").cast("string")).distinct().checkpoint()
+        touched = self.buckets_of(ids)
         for name in ("games", "plays", "predictions"):
-            schema = WAREHOUSE_SCHEMAS[name]
-            hit = ids.withColumn("bucket", bucket_of(F.col("game_id"), self.buckets))
-            touched = hit.select("bucket").distinct()
-            old = (self.spark.read.schema(schema).parquet(self.path(name))
-                   .withColumn("bucket", bucket_of(F.col("game_id"), self.buckets))
-                   .join(touched, "bucket", "left_semi"))
-            kept = old.join(ids, "game_id", "left_anti").select(*schema.fieldNames(), "bucket")
-            self._write_kept(name, kept, touched)
-
-    def _write_kept(self, name: str, kept: DataFrame, touched: DataFrame) -> None:
-        """Replace the touched buckets with ``kept``. Dynamic overwrite leaves
-        buckets without a row alone, so each bucket emptied by the delete is
-        then overwritten by an empty file."""
-        schema = WAREHOUSE_SCHEMAS[name]
-        staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
-        self._laid_out(name, kept).write.mode("errorifexists").partitionBy("bucket").parquet(
-            staging)
-        staged = self.spark.read.schema(self._bucketed_schema(name)).parquet(staging)
-        emptied = touched.join(staged.select("bucket").distinct(), "bucket", "left_anti")
-        conf = self.spark.conf
-        previous = conf.get("spark.sql.sources.partitionOverwriteMode")
-        conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            staged.write.mode("overwrite").partitionBy("bucket").parquet(self.path(name))
-            # one small write per emptied bucket; at most ``buckets`` of them
-            for row in emptied.toLocalIterator():
-                path = f"{self.path(name)}/bucket={row['bucket']}"
-                self.spark.createDataFrame([], schema).coalesce(1).write.mode(
-                    "overwrite").parquet(path)
-        finally:
-            conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-            self._remove_own(staging)
+            held = {int(n.removeprefix("bucket=")) for n in self._names(self.path(name))
+                    if n.startswith("bucket=")}
+            written = self._replace_buckets(
+                name, self._stored(name, touched).join(ids, "game_id", "left_anti"))
+            for bucket in sorted(held.intersection(touched).difference(written)):
+                self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[name]).coalesce(1).write.mode(
+                    "overwrite").parquet(f"{self.path(name)}/bucket={bucket}")

@@ -24,7 +24,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="courtline-tests-")
     session = build_session(
         "courtline-tests", master="local[4]",
-        conf={"spark.sql.shuffle.partitions": "8",
+        conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g",
               "spark.checkpoint.dir": os.path.join(scratch, "checkpoints")})
     session.sparkContext.setLogLevel("ERROR")
     yield session

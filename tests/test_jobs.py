@@ -154,7 +154,8 @@ def test_ingest_feed_counts_and_rerun(spark, mid_dir):
     assert sorted(wh.read("games").drop("updated_at").collect()) == games
     runs = wh.read("ingest_runs").groupBy("status").count().collect()
     assert {r["status"]: r["count"] for r in runs}["running"] == 2
-    assert wh.read("quarantine").count() == 2 * feed.quarantine_fetches(
+    # the second run finds the same bad fetches and adds none
+    assert wh.read("quarantine").count() == feed.quarantine_fetches(
         tb.summaries.join(feed.event_worklist(tb.scoreboards, tb.summaries.select("event_id")
                                               .distinct(), scoreboard_span(tb.scoreboards),
                                               dt.date.today()).select("event_id"),
@@ -183,9 +184,7 @@ def test_stream_is_independent_of_batching_and_restarts(spark, mid_dir):
     assert a == b
     # the newest good fetch containing a key supplies its row
     good = read_table(spark, mid_dir, "summaries").where(feed.good_fetch())
-    docs = good.select("event_id", "fetch_id", "fetched_at",
-                       feed.parsed(F.col("payload")).alias("doc"))
-    plays = nz.normalize_plays(docs, keep_order=True, latest_only=False)
+    plays = nz.normalize_plays(feed.opened(good), keep_order=True, latest_only=False)
     newest = plays.groupBy("game_id", "play_id").agg(
         F.max(F.struct("fetched_at", "fetch_id", "sequence_number", "raw_json")).alias("b"))
     stored = {(r["game_id"], r["play_id"]): r["raw_json"] for r in wh.read("plays").collect()}

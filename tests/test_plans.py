@@ -47,3 +47,22 @@ def test_one_game_filter_reaches_both_scans(spark, mid_dir):
     df = R.play_log(spark, mid_dir, "400000000")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("PushedFilters: [IsNotNull(game_id), EqualTo(game_id,400000000)") >= 2
+
+
+def test_one_game_page_reads_one_game(spark, mid_dir):
+    df = R.game_detail(spark, mid_dir, "400000000")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert scans and all("EqualTo(game_id,400000000)" in line for line in scans)
+
+
+def test_game_measures_build_the_play_log_once(spark, mid_dir):
+    plan = R.game_stats(spark, mid_dir)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert sum("/predictions.parquet" in line for line in scans) <= 2  # store and latest model
+    assert sum("/plays.parquet" in line for line in scans) <= 2  # log and lead changes
+
+
+def test_lead_changes_scan_once(spark, mid_dir):
+    plan = executed_plan(R.lead_changes(spark, mid_dir))
+    assert "rangepartitioning" not in plan

@@ -128,7 +128,7 @@ def test_segmented_lead_changes_match_brute_force(spark, games, through_ties, pa
     df = spark.createDataFrame(rows, "game_id string, sequence_number int, play_id string, "
                                      "score_margin int")
     got = {r["game_id"]: r["lead_changes"]
-           for r in lead_change_counts(df, through_ties, num_partitions=parts).collect()}
+           for r in lead_change_counts(df, through_ties, block_plays=parts).collect()}
     for gi, ms in enumerate(games):
         assert got[f"g{gi}"] == _brute_lead_changes(ms, through_ties)
     assert got["hot"] == _brute_lead_changes([(-1) ** (i // 3) for i in range(300)], through_ties)
