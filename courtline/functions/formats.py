@@ -28,6 +28,11 @@ def pct(x: Column) -> Column:
     return F.coalesce(F.concat(F.format_number(x * 100, 1), F.lit("%")), F.lit("n/a"))
 
 
+def score(x: Column) -> Column:
+    """``0.838`` or ``n/a``."""
+    return F.coalesce(F.format_number(x, 3), F.lit("n/a"))
+
+
 def number(x: Column) -> Column:
     """Truncated and comma-grouped, or ``n/a``."""
     return F.coalesce(F.format_number(x.cast("bigint"), 0), F.lit("n/a"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtline.functions.features import FEATURES
 from courtline.operators.predictions import current_predictions
 from courtline.operators.ranking import prefix_sum
 
@@ -161,3 +162,38 @@ def model_scorecard(rows: DataFrame, training_runs: DataFrame,
             .select("model_path", "rows", "games", "brier_score", "log_loss", "roc_auc",
                     "calibration_accuracy", "mean_probability", "home_win_rate",
                     "recorded_roc_auc", "recorded_at"))
+
+
+def feature_drift(training: DataFrame, live: DataFrame) -> DataFrame:
+    """For each model feature, how far the live values' distribution is from the
+    training values': the greatest gap between their cumulative shares (0: equal, 1:
+    apart), with both means and row counts.
+
+    Equal values are counted first, so that only distinct ones are put in order.
+    """
+    def values(rows: DataFrame, side: str) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x"))
+                          for f in FEATURES])
+        return rows.select(F.inline(pairs)).groupBy("feature", "x").agg(
+            F.count(F.lit(1)).alias(side))
+
+    counts = (values(training, "training").unionByName(values(live, "live"), allowMissingColumns=True)
+              .groupBy("feature", "x").agg(*[F.coalesce(F.sum(s), F.lit(0)).alias(s)
+                                             for s in ("training", "live")]))
+    totals = counts.groupBy("feature").agg(
+        *[F.sum(s).alias(f"{s}_rows") for s in ("training", "live")],
+        *[(F.sum(F.col("x") * F.col(s)) / F.nullif(F.sum(s), F.lit(0))).alias(f"{s}_mean")
+          for s in ("training", "live")])
+    # shares brought to one denominator, so that the running gap is a sum of whole numbers
+    gap = (F.col("training").cast("decimal(38,0)") * F.col("live_rows")
+           - F.col("live").cast("decimal(38,0)") * F.col("training_rows")).cast("decimal(38,0)")
+    steps = counts.join(totals, "feature").withColumn("_gap", gap)
+    ranked = prefix_sum(steps, ["feature"], [F.col("x")], "_gap", "_before")
+    both = F.col("training_rows").cast("double") * F.col("live_rows")
+    greatest = ranked.groupBy("feature").agg(F.max(F.abs(F.col("_before") + F.col("_gap"))).alias("_gap"))
+    every = training.sparkSession.createDataFrame([(f,) for f in FEATURES], "feature string")
+    return every.join(totals, "feature", "left").join(greatest, "feature", "left").select(
+        "feature", F.when(both > 0, F.col("_gap").cast("double") / both).alias("distance"),
+        "training_mean", "live_mean",
+        *[F.coalesce(f"{s}_rows", F.lit(0)).cast("bigint").alias(f"{s}_rows")
+          for s in ("training", "live")])

@@ -158,6 +158,32 @@ def game_stats(log: DataFrame, through_ties: bool = False,
         "largest_home_lead", "largest_away_lead", "scored_plays", "total_plays")
 
 
+def win_probability_added(log: DataFrame, games: DataFrame,
+                          block_plays: int = BLOCK_PLAYS) -> DataFrame:
+    """How much each play with a probability moved the home team's chance to win since
+    the one before it, and the same from the side of the play's team.
+
+    ``log`` is a play log with ``team_id``. Like the lead changes, the plays are
+    compared in blocks, and each block's first play with the end of the block before.
+    """
+    p = F.col("home_win_probability")
+    rows = log.where(p.isNotNull()).select(
+        "game_id", *PLAY_ORDER, "team_id", p.alias("home_win_probability"),
+        F.floor(F.col("sequence_number") / block_plays).alias("_slice"))
+    inside = Window.partitionBy("game_id", "_slice").orderBy(*PLAY_ORDER)
+    ends = rows.groupBy("game_id", "_slice").agg(F.max_by(p, play_order()).alias("_end"))
+    before = ends.select("game_id", "_slice", F.lag("_end").over(
+        Window.partitionBy("game_id").orderBy("_slice")).alias("_carry"))
+    sides = games.select("game_id", "home_team_id", "away_team_id")
+    change = F.col("change")
+    return (rows.withColumn("_prev", F.lag(p).over(inside))
+            .join(before, ["game_id", "_slice"]).join(sides, "game_id", "left")
+            .withColumn("change", p - F.coalesce("_prev", "_carry"))
+            .select("game_id", "play_id", "team_id", "home_win_probability", "change",
+                    F.when(F.col("team_id") == F.col("home_team_id"), change)
+                    .when(F.col("team_id") == F.col("away_team_id"), -change).alias("team_change")))
+
+
 GAME_COLUMNS = ["game_id", "game_date", "short_name", "status", "home_team_abbrev",
                 "away_team_abbrev"]
 

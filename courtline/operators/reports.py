@@ -114,13 +114,10 @@ def game_captions(gws: DataFrame) -> DataFrame:
 
 def latest_training_run(training_runs: DataFrame) -> DataFrame:
     """The training run with the greatest ``created_at`` (ties: greatest run id)."""
-    best = training_runs.agg(F.max(F.struct("created_at", "run_id", "model_path",
-                                            "calibration_accuracy", "roc_auc")).alias("_r"))
-    return best.select(F.col("_r.run_id").alias("run_id"),
-                       F.col("_r.created_at").alias("created_at"),
-                       F.col("_r.model_path").alias("model_path"),
-                       F.col("_r.calibration_accuracy").alias("calibration_accuracy"),
-                       F.col("_r.roc_auc").alias("roc_auc"))
+    columns = ["run_id", "created_at", "model_path", "calibration_accuracy", "roc_auc",
+               "train_rows", "test_rows", "log_loss", "brier_score"]
+    best = training_runs.agg(F.max_by(F.struct(*columns), F.struct("created_at", "run_id")).alias("_r"))
+    return best.select("_r.*")
 
 
 def season_summary(games: DataFrame, log: DataFrame, gws: DataFrame,
@@ -136,6 +133,21 @@ def season_summary(games: DataFrame, log: DataFrame, gws: DataFrame,
         "games", "scored_plays", "avg_swing", "calibration_accuracy", "roc_auc", "model_path")
 
 
+def report_cards(summary: DataFrame, training_runs: DataFrame) -> DataFrame:
+    """The headline figures of the report and its model page as display texts."""
+    run = latest_training_run(training_runs).select("train_rows", "test_rows", "log_loss",
+                                                    "brier_score")
+    cards = [("Games", formats.number, "games"), ("Scored Plays", formats.number, "scored_plays"),
+             ("Calibration", formats.pct, "calibration_accuracy"),
+             ("ROC AUC", formats.score, "roc_auc"), ("Avg Swing", formats.pct, "avg_swing"),
+             ("Train Rows", formats.number, "train_rows"), ("Test Rows", formats.number, "test_rows"),
+             ("Log Loss", formats.score, "log_loss"), ("Brier Score", formats.score, "brier_score")]
+    return summary.join(run, F.lit(True), "left").select(F.inline(F.array(*[
+        F.struct(F.lit(i + 1).alias("position"), F.lit(label).alias("label"),
+                 text(F.col(column)).alias("value"))
+        for i, (label, text, column) in enumerate(cards)])))
+
+
 def games_by_date(games: DataFrame) -> DataFrame:
     """Games per UTC calendar day; undated games form one last group."""
     return (games.groupBy(F.to_date("game_date").alias("game_day"))

@@ -19,14 +19,16 @@ def _docs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scoreboard_span(scoreboards: DataFrame) -> DataFrame:
     """Every day from the first to the last landed scoreboard day."""
-    day = F.to_date(F.try_to_timestamp(F.col("game_day"), F.lit("yyyyMMdd")))
+    day = F.when(F.col("game_day").rlike("^[0-9]{8}$"),
+                 F.to_date(F.try_to_timestamp(F.col("game_day"), F.lit("yyyyMMdd"))))
     bounds = scoreboards.agg(F.min(day).alias("_s"), F.max(day).alias("_e"))
     return bounds.where(F.col("_s") <= F.col("_e")).select(
         F.explode(F.sequence("_s", "_e")).alias("game_day"))
 
 
-def backfill_days(spark: SparkSession, start_date: str, end_date: str | None = None) -> DataFrame:
-    return feed.backfill_days(spark, start_date, end_date)
+def backfill_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The days a backfill of the whole landed span asks for."""
+    return scoreboard_span(Tables(spark, base_dir).scoreboards)
 
 
 def latest_summaries(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,14 +12,16 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline import schemas
 from courtline.operators import normalize as nz
 from courtline.session import checkpoint_root
 from courtline.sources import feed
+from courtline.sources.fetch import feed_worklist, land_documents
 from courtline.sources.tables import Tables
 from courtline.sources.warehouse import Warehouse
 
@@ -50,6 +52,12 @@ def ingest_feed(spark: SparkSession, landing_dir: str, warehouse: Warehouse,
                 else spark.createDataFrame([], "game_day date"))
     worklist = feed.event_worklist(land.scoreboards, event_ids, days,
                                    today or dt.date.today()).select("event_id").checkpoint()
+    return _load(spark, warehouse, land.summaries, worklist, days, run_id)
+
+
+def _load(spark: SparkSession, warehouse: Warehouse, summaries: DataFrame, worklist: DataFrame,
+          days: DataFrame, run_id: str | None = None) -> DataFrame:
+    """Load the current documents of the worklist's events as one audited run."""
     source = feed.run_source(days).first()["source"]
     requested = worklist.count()
     run_id = run_id or str(uuid.uuid4())
@@ -59,7 +67,7 @@ def ingest_feed(spark: SparkSession, landing_dir: str, warehouse: Warehouse,
         successful_events=0, total_plays=0, status="running"))
     successful, total_plays, status, error = 0, 0, "failed", None
     try:
-        wanted = land.summaries.join(worklist, "event_id", "left_semi")
+        wanted = summaries.join(worklist, "event_id", "left_semi")
         docs = feed.current_documents(wanted).checkpoint()
         counts = docs.agg(
             F.count(F.lit(1)).alias("n"),
@@ -82,3 +90,45 @@ def ingest_feed(spark: SparkSession, landing_dir: str, warehouse: Warehouse,
             requested_events=requested, successful_events=successful, total_plays=total_plays,
             status=status, error=error))
     return spark.createDataFrame([(requested, successful, total_plays, status)], RESULT_SCHEMA)
+
+
+def backfill_feed(spark: SparkSession, landing_dir: str, warehouse: Warehouse, days: DataFrame,
+                  fetch: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Load ``days`` (``game_day`` dates) from the feed and nothing else: fetch their
+    scoreboards, discover the events on them, fetch and land the summaries, and load
+    games and plays as one audited run.
+
+    ``fetch`` turns a worklist of (kind, key) into fetched rows, as
+    :func:`courtline.sources.fetch.fetch_documents` does. Returns one row for each
+    document requested: kind, doc_key, outcome (``loaded``, ``failed`` or
+    ``unparseable``) and items (a board's events, a summary's plays). A bad document
+    is quarantined and never stops the others.
+    """
+    checkpoint_root(spark)
+    warehouse.ensure_tables(("games", "plays", "ingest_runs", "quarantine"))
+    boards, _ = land_documents(fetch(feed_worklist(days, None)), landing_dir)
+    listed = feed.scoreboard_event_ids(boards).checkpoint()
+    events = listed.select("event_id").distinct().checkpoint()
+    _, summaries = land_documents(fetch(feed_worklist(None, events)), landing_dir)
+    run_id = str(uuid.uuid4())
+    # a board is quarantined by its day, as it has no event
+    bad_boards = boards.select("fetch_id", F.col("game_day").alias("event_id"), "payload",
+                               F.lit(None).cast("string").alias("error"))
+    warehouse.quarantine(feed.quarantine_fetches(bad_boards), run_id)
+    _load(spark, warehouse, summaries, events, days, run_id)
+
+    def outcome(failed: Column) -> Column:
+        return (F.when(failed | F.col("payload").isNull(), "failed")
+                .when(~feed.is_object(F.col("payload")), "unparseable").otherwise("loaded"))
+
+    found = listed.groupBy("fetch_id").agg(F.count_distinct("event_id").alias("items"))
+    plays = feed.opened(summaries.where(feed.good_fetch())).select(
+        "fetch_id", feed.play_count().alias("items"))
+    results = [
+        rows.join(items, "fetch_id", "left").select(
+            F.lit(kind).alias("kind"), F.col(key).alias("doc_key"), outcome(failed).alias("outcome"),
+            F.coalesce("items", F.lit(0)).cast("int").alias("items"))
+        for kind, key, rows, items, failed in (
+            ("scoreboard", "game_day", boards, found, F.lit(False)),
+            ("summary", "event_id", summaries, plays, F.col("error").isNotNull()))]
+    return results[0].unionByName(results[1])

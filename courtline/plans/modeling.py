@@ -110,3 +110,8 @@ def scoring_backlog(spark: SparkSession, base_dir: str, model_path: str | None =
 def stale_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     tb = Tables(spark, base_dir)
     return pr.stale_predictions(tb.plays, tb.predictions)
+
+
+def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    tb = Tables(spark, base_dir)
+    return ev.feature_drift(fe.training_frame(tb.plays), fe.state_features(tb.game_states))

@@ -137,6 +137,16 @@ def season_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return r.season_summary(tb.games, log, gws, tb.training_runs)
 
 
+def report_cards(spark: SparkSession, base_dir: str) -> DataFrame:
+    return r.report_cards(season_summary(spark, base_dir), Tables(spark, base_dir).training_runs)
+
+
+def win_probability_added(spark: SparkSession, base_dir: str) -> DataFrame:
+    tb = Tables(spark, base_dir)
+    log = pr.play_log(tb.plays, tb.predictions, extra_columns=["team_id"])
+    return g.win_probability_added(log, tb.games)
+
+
 def games_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
     return r.games_by_date(Tables(spark, base_dir).games)
 

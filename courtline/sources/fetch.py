@@ -2,9 +2,9 @@
 
 A worklist of keys (scoreboard days or event ids) is spread over tasks; each
 task calls the feed for its keys with a timeout and a bounded number of
-retries, and emits one landed row per key: the raw text, or the error of the
-last attempt. Landing the raw text first means a recomputed stage never
-fetches again: downstream jobs read the landed table, not the feed.
+retries, and emits one row per key: the raw text, or the error of the last
+attempt. ``land_documents`` stores these rows in the landing tables before
+anything reads them, so downstream jobs never call the feed again.
 
 The transport is injectable (``(url, params, timeout) -> (status, text)``) so
 the job can run against a recorded or simulated feed.
@@ -20,9 +20,14 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtline.schemas import TABLES
+from courtline.session import scratch_path
+from courtline.sources.tables import table_path
+
 Transport = Callable[[str, dict, float], tuple[int, str]]
 
 TIMEOUT_SECONDS = 30.0
@@ -92,6 +97,38 @@ def fetch_documents(worklist: DataFrame, base_url: str, transport: Transport = h
     return keys.mapInPandas(run, LANDED_SCHEMA)
 
 
+def land_documents(fetched: DataFrame, landing_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Store fetched documents in the landing tables ``scoreboards`` and
+    ``summaries`` under new fetch ids; returns the rows added to each.
+
+    The fetched rows are written down first: that is the only time they are
+    computed, so each document is requested once. A failed scoreboard is landed
+    without a payload.
+    """
+    spark = fetched.sparkSession
+    path = scratch_path(spark, "fetched")
+    fetched.write.parquet(path)
+    last = 0
+    for name in ("scoreboards", "summaries"):
+        try:
+            landed = spark.read.schema(TABLES[name]).parquet(table_path(landing_dir, name))
+            last = max(last, landed.agg(F.max("fetch_id")).first()[0] or 0)
+        except AnalysisException:
+            continue  # nothing has landed there yet
+    rows = spark.read.schema(LANDED_SCHEMA).parquet(path).withColumn(
+        "fetch_id", F.monotonically_increasing_id() + last + 1)
+    numbered = f"{path}-numbered"
+    rows.write.parquet(numbered)
+    rows = spark.read.schema(rows.schema).parquet(numbered)
+    boards = rows.where("kind = 'scoreboard'").withColumnRenamed("key", "game_day").select(
+        *TABLES["scoreboards"].fieldNames())
+    summaries = rows.where("kind = 'summary'").withColumnRenamed("key", "event_id").select(
+        *TABLES["summaries"].fieldNames())
+    for name, added in (("scoreboards", boards), ("summaries", summaries)):
+        added.write.mode("append").parquet(table_path(landing_dir, name))
+    return boards, summaries
+
+
 def feed_worklist(days: DataFrame | None, event_ids: DataFrame | None) -> DataFrame:
     """(kind, key) rows: a scoreboard per day and a summary per event id."""
     parts = []
