@@ -17,14 +17,17 @@ from courtline.llm.quality import learn_quality, score_quality
 from courtline.llm.similarity_join import similar_texts
 from courtline.session import scratch_path
 
+#: A document goes when the quality model gives it less than this chance to be good.
+LEAST_QUALITY = 0.1
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality model, learned from ``labels``, takes for bad
-    ones. An empty document goes too: there is nothing to train on."""
+    """Drop documents that the quality model, learned from ``labels``, is fairly sure
+    are bad; in doubt they stay. An empty document goes too: there is nothing to train on."""
     stored = spark.read.parquet(f"{sf_dir}/documents.parquet")
     model = learn_quality(stored, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     worded = docs.where(F.col("text").rlike(r"\S"))
-    return (score_quality(worded, model, score="_quality").where(F.col("_quality") >= 0.5)
+    return (score_quality(worded, model, score="_quality").where(F.col("_quality") >= LEAST_QUALITY)
             .select(*docs.columns))
 
 
