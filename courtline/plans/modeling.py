@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtline.operators import artifacts as ar
 from courtline.operators import evaluation as ev
 from courtline.operators import features as fe
 from courtline.operators import latency as la
@@ -115,3 +116,7 @@ def stale_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     tb = Tables(spark, base_dir)
     return ev.feature_drift(fe.training_frame(tb.plays), fe.state_features(tb.game_states))
+
+
+def training_artifacts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ar.training_artifacts(Tables(spark, base_dir).artifact_files)

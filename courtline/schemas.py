@@ -48,6 +48,9 @@ GAME_STATES = _schema(("request_id", L), ("received_at", TS), ("period", I),
 REQUEST_LOG = _schema(("run_id", S), ("request_no", I), ("started_at", TS), ("latency_ms", D),
                       ("ok", B), ("status_code", I))
 
+ARTIFACT_FILES = _schema(("file_id", L), ("run_id", S), ("file_name", S), ("written_at", TS),
+                         ("content", S))
+
 #: Summary fetches an ingest run could not load, with the reason, per run.
 QUARANTINE = _schema(("run_id", S), ("fetch_id", L), ("event_id", S), ("reason", S),
                      ("error", S), ("quarantined_at", TS))
@@ -68,6 +71,7 @@ TABLES = {
     "ingest_runs": INGEST_RUNS,
     "game_states": GAME_STATES,
     "request_log": REQUEST_LOG,
+    "artifact_files": ARTIFACT_FILES,
 }
 
 #: Stored play columns in table order, without the write timestamp.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators.games import GAME_COLUMNS
+from courtline.functions.clock import decimal_text
 from courtline.functions.formats import month_label
 
 PLAY_FILE_COLUMNS = ["game_id", "sequence_number", "period", "clock_display",
@@ -48,18 +49,9 @@ def write_snapshot(games: DataFrame, plays_rows: DataFrame, out_dir: str) -> Non
     plays_rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{out_dir}/plays_with_predictions.csv")
 
 
-#: A plain decimal number. Casts alone also take type letters, as in ``25d``.
-_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-
-
-def _number(text):
-    """A field holding a number, else NULL."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
-
-
 def _whole_number(text):
     """A field holding a whole number ('98' or '98.0'), else NULL."""
-    number = _number(text)
+    number = decimal_text(text)
     return F.when(number == F.floor(number), number).try_cast("int")
 
 
@@ -67,7 +59,7 @@ def read_snapshot_plays(spark: SparkSession, path: str) -> DataFrame:
     raw = spark.read.options(**READ_OPTIONS).schema(
         ", ".join(f"{c} string" for c in PLAY_FILE_COLUMNS)).csv(path)
     typed = {c: _whole_number(F.col(c)) for c in INTEGER_COLUMNS}
-    typed["home_win_probability"] = _number(F.col("home_win_probability"))
+    typed["home_win_probability"] = decimal_text(F.col("home_win_probability"))
     return raw.withColumns(typed).select(*PLAY_FILE_COLUMNS)
 
 

@@ -11,6 +11,7 @@ from courtline.functions.features import FEATURES
 from courtline.operators import features as fe
 from courtline.operators import model as mo
 from courtline.operators import normalize as nz
+from courtline.operators.artifacts import training_artifacts, written_artifacts
 from courtline.plans import ingest, snapshot
 from courtline.plans import training as tr
 from courtline.plans.feed import scoreboard_span
@@ -45,6 +46,14 @@ def test_training_sizes_match_split(spark, mid_dir, trained):
                                                        sizes["test"]["games"])
 
 
+def test_written_artifacts_hold_the_reported_figures(spark, trained):
+    files = written_artifacts(spark, f"{trained['root']}/artifacts", "run")
+    found = {(r["item"], r["measure"]): r["value"] for r in training_artifacts(files).collect()}
+    for name in ("brier_score", "log_loss", "roc_auc", "train_rows"):
+        assert found["", name] == pytest.approx(trained["result"][name])
+    assert abs(sum(found[f, "importance"] for f in FEATURES) - 1) < 1e-6
+
+
 def test_held_out_brier_beats_constant(spark, mid_dir, trained):
     frame = fe.training_frame(Tables(spark, mid_dir).plays)
     split = fe.split_games(fe.game_outcomes(frame))
