@@ -22,7 +22,7 @@ GRAM = 4
 SLOT_BITS, HASHES = 20, 2
 #: Texts learned from for each language, and the most bytes of one of them: with
 #: all languages together the sample fits the process that plans the job.
-SAMPLE_TEXTS, SAMPLE_BYTES = 1500, 50_000
+SAMPLE_TEXTS, SAMPLE_BYTES = 1000, 50_000
 #: An n-gram counts as a language's own from this many occurrences in a million,
 #: if no other language has it this many times as often.
 LEAST_PER_MILLION, TIMES_RARER = 5, 20
@@ -63,13 +63,13 @@ class LanguageFilter:
         slots = np.zeros((len(names) // 64 + 1, 1 << SLOT_BITS), np.uint64)
         if not names:
             return cls(names, slots)
-        found = [np.concatenate([grams(t) for t, own in zip(texts, languages) if own == name])
-                 for name in names]
-        every, rates = np.unique(np.concatenate(found)), []
-        for own in found:
-            values, counts = np.unique(own, return_counts=True)
+        # one language's n-grams at a time: only the distinct ones are kept
+        found = [np.unique(np.concatenate([grams(t) for t, own in zip(texts, languages) if own == name]),
+                           return_counts=True) for name in names]
+        every, rates = np.unique(np.concatenate([values for values, _ in found])), []
+        for values, counts in found:
             rate = np.zeros(len(every), np.float32)
-            rate[np.searchsorted(every, values)] = counts * (1e6 / max(len(own), 1))
+            rate[np.searchsorted(every, values)] = counts * (1e6 / max(counts.sum(), 1))
             rates.append(rate)
         most = np.max(rates, axis=0)
         for i, rate in enumerate(rates):
