@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 #: Default tokenizer file below the folder named by TOKENIZER_DIR.
 DEFAULT_FILE = "word_bpe_49k.json"
-#: Chunks a worker remembers (about 200 MB).
-MEMO_CHUNKS = 1_000_000
+#: Chunks a worker remembers (about 150 MB).
+MEMO_CHUNKS = 700_000
 
 #: White space to Python but not to the tokenizer's patterns.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -59,6 +59,10 @@ class _Memo(dict):
         self[key] = value
         return value
 
+    def rest(self) -> None:
+        """Keep the present generation only."""
+        self._old = {}
+
 
 class Codec:
     """Encodes and decodes like the tokenizer whose JSON text is given."""
@@ -106,6 +110,10 @@ class Codec:
             return self._library.decode(ids.tolist(), skip_special_tokens=False)
         return " ".join(self._tokens[ids].tolist())
 
+    def rest(self) -> None:
+        """Give memory back between tasks: other work may follow in this process."""
+        self._chunks.rest()
+
     def _encode_chunk(self, chunk: str) -> bytes:
         plain = _PLAIN_CHUNK.fullmatch(chunk)
         if not plain:

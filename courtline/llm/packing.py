@@ -135,6 +135,7 @@ def pack_documents(df: DataFrame, tokenizer: str | None = None, capacity: int =
                 if len(sequences.rows) >= BATCH_PIECES:
                     yield flush()
         sequences.close()
+        codec.rest()
         if sequences.rows:
             yield flush()
 

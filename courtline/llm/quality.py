@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -31,7 +32,7 @@ SIZE, PLACES, WINDOW = 64, 2, 2
 LEAST_TEXTS, MOST_TOKENS = 5, 30_000
 HIDDEN, EPOCHS, BATCH, STEP, DECAY = 32, 30, 64, 0.003, 1e-4
 #: Distinct chunks a worker remembers.
-MEMO_CHUNKS = 400_000
+MEMO_CHUNKS = 100_000
 
 _SHAPES = [(re.compile(p), r) for p, r in (
     (r"[^\W\d_A-Z]+", "a"), (r"[A-Z]+", "A"), (r"\d+", "0"), (r"([^\w\s])\1{2,}", r"\1\1\1"))]
@@ -65,7 +66,7 @@ class QualityModel:
     vectors: np.ndarray
     layers: list[np.ndarray]
     temperature: float = 1.0
-    _memo: dict[str, tuple[int, int]] = field(default_factory=dict)
+    _memo: dict[str, int] = field(default_factory=dict)
 
     @classmethod
     def learn(cls, texts: list[str], labels: list[int], seed: int = 0) -> QualityModel:
@@ -86,6 +87,7 @@ class QualityModel:
                             np.array([np.log((share + 1e-3) / (1 - share + 1e-3))])]
             return model
         x = np.array([model.pooled(t) for t in texts])
+        model._memo = {}  # not needed where the model is sent to
         order = np.random.default_rng(seed).permutation(len(y))
         unseen, learned = order[:len(y) // 5], order[len(y) // 5:]
         model.layers = _train(x[learned], y[learned], seed)
@@ -99,8 +101,10 @@ class QualityModel:
         """Rows of a text's tokens in their order: letters, shape, letters, shape, ..."""
         chunks = chunks_of(text)
         for chunk in set(chunks).difference(self._memo):
-            self._memo[chunk] = tuple(self.vocabulary.get(t, 0) for t in tokens(chunk))
-        rows = np.array([self._memo[c] for c in chunks], np.int64).ravel()
+            letters, shape = (self.vocabulary.get(t, 0) for t in tokens(chunk))
+            self._memo[chunk] = letters << 32 | shape
+        both = np.fromiter(map(self._memo.__getitem__, chunks), np.int64, len(chunks))
+        rows = np.column_stack([both >> 32, both & 0xFFFFFFFF]).ravel()
         if len(self._memo) > MEMO_CHUNKS:
             self._memo.clear()
         return rows
@@ -115,11 +119,9 @@ class QualityModel:
         w1, b1, w2, b2 = self.layers
         return (np.tanh(x @ w1 + b1) @ w2 + b2)[:, 0]
 
-    def score(self, texts: list[str | None]) -> np.ndarray:
+    def score(self, texts: Iterable[str | None]) -> np.ndarray:
         """Probability of label 1 for each text; a null text counts as empty."""
-        if not texts:
-            return np.empty(0)
-        x = np.array([self.pooled(t or "") for t in texts])
+        x = np.array([self.pooled(t or "") for t in texts]).reshape(-1, SIZE)
         return 1 / (1 + np.exp(-np.clip(self._logits(x) / self.temperature, -50, 50)))
 
 
@@ -134,11 +136,12 @@ def _random_indexing(texts: list[np.ndarray], kept: list[str]) -> np.ndarray:
     total = np.zeros((len(kept) + 1) * SIZE)
     # zeros between the texts keep their contexts apart
     gap = np.zeros(2 * WINDOW + 1, np.int64)
-    rows = np.concatenate([gap, *(part for text in texts for part in (text, gap))])
-    for offset in range(1, 2 * WINDOW + 1):
-        for word, near in ((rows[:-offset], rows[offset:]), (rows[offset:], rows[:-offset])):
-            for j in range(PLACES):
-                total += np.bincount(word * SIZE + places[near, j], signs[near, j], len(total))
+    for start in range(0, len(texts), 500):
+        rows = np.concatenate([gap, *(p for text in texts[start:start + 500] for p in (text, gap))])
+        for offset in range(1, 2 * WINDOW + 1):
+            for word, near in ((rows[:-offset], rows[offset:]), (rows[offset:], rows[:-offset])):
+                for j in range(PLACES):
+                    total += np.bincount(word * SIZE + places[near, j], signs[near, j], len(total))
     vectors = total.reshape(-1, SIZE)
     vectors[0] = 0
     return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
@@ -195,7 +198,7 @@ def score_quality(df: DataFrame, model: QualityModel, text: str = "text",
 
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.value.score(texts.to_pylist()), pa.float64())
+        return pa.array(shared.value.score(t.as_py() for t in texts), pa.float64())
 
     return df.withColumn(score, scored(F.col(text)))
 
