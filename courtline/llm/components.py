@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtline.session import checkpoint_root
+
 
 def _star(edges: DataFrame) -> DataFrame:
     """Link the larger ends around each node, and the node, to the smallest end."""
@@ -22,6 +24,7 @@ def connected(edges: DataFrame) -> DataFrame:
     component's smallest one: a number of rounds that grows with the logarithm of
     the graph. Edges are checkpointed in each round and never leave the executors.
     """
+    checkpoint_root(edges.sparkSession)
     edges = edges.select("a", "b").checkpoint()
     nodes = edges.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     links = (edges.where(F.col("a") != F.col("b"))

@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.session import scratch_path
+from courtline.session import checkpoint_root, scratch_path
 
 #: Kind of what the patterns find, after those of the rules.
 LEARNED = "id"
@@ -106,6 +106,7 @@ def find_by_rules(text: Column) -> Column:
 def trusted_patterns(seen: DataFrame) -> DataFrame:
     """The patterns (before) trusted after all rounds, from the distinct (before,
     value, known) of all identifiers. No known identifiers give no patterns."""
+    checkpoint_root(seen.sparkSession)
     known = seen.where("known").select("value").distinct()
     trusted = None
     for _ in range(ROUNDS):
