@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from courtline.functions.features import FEATURES
 from courtline.operators.predictions import current_predictions
 from courtline.operators.ranking import prefix_sum
+from courtline.session import checkpoint_root
 
 #: Probability clipping for the log loss (double machine epsilon).
 LOG_LOSS_EPS = 2.220446049250313e-16
@@ -137,6 +138,7 @@ def model_scorecard(rows: DataFrame, training_runs: DataFrame,
                     bins: int = DEFAULT_BINS) -> DataFrame:
     """Every scoring model's metrics on stored predictions beside the metrics
     recorded for its newest training run."""
+    checkpoint_root(rows.sparkSession)
     rows = rows.checkpoint()  # joined once for the sums and the exact AUC
     # one pass: sums for each game and bin hold all that the other metrics need
     sums = rows.groupBy("model_path", "game_id", probability_bin(F.col("p"), bins).alias("bin")).agg(
