@@ -200,13 +200,13 @@ def similar_texts(df: DataFrame, key: str = "doc_id", text: str = "text",
     placed = (members.join(parts, "component").join(sets.select("id", "copies"), "id")
               .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
               .join(df.select(F.col(key).alias("id"), F.col(text).alias("text")), "id")
+              .dropDuplicates(["id"])  # a repeated row would be in every block again
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
               .select("id", "copies", "text", "component", "part",
                       F.least(part, other).alias("one"), F.greatest(part, other).alias("two")))
-    tasks = members.count() // BLOCK_SETS + 1
-    block = F.xxhash64("component", "one", "two")
-    compared = (placed.withColumn("task", F.pmod(block, F.lit(tasks)))
-                .groupBy("task").applyInArrow(_compare(threshold), "id long, links long, head long"))
+    # Spark hands over one block at a time, so memory doesn't grow with the group
+    compared = (placed.groupBy("component", "one", "two")
+                .applyInArrow(_compare(threshold), "id long, links long, head long"))
     compared = stored(compared, "compared")
     links = compared.groupBy("id").agg(F.sum("links").alias("links"))
     classes = connected(compared.select(F.col("id").alias("a"), F.col("head").alias("b")))
@@ -222,15 +222,14 @@ def similar_texts(df: DataFrame, key: str = "doc_id", text: str = "text",
 
 
 def _compare(threshold: float):
-    """Compares the blocks of one task; returns each set's links and smallest partner."""
+    """Compares the sets of one block; returns each set's links and smallest partner."""
+    sketch = MinHash(MOST_VALUES, 2)
+
     def compare(rows: pa.Table) -> pa.Table:
-        frame = rows.drop_columns("task").to_pandas().drop_duplicates(
-            ["id", "component", "one", "two"])
-        sketch, found = MinHash(MOST_VALUES, 2), []
-        for (_, one, two), block in frame.groupby(["component", "one", "two"], sort=False):
-            found.append(_compare_block(block.sort_values("id"), one != two, threshold, sketch))
-        out = pd.concat(found)
-        return pa.Table.from_pandas(out, preserve_index=False)
+        two_parts = rows["one"][0] != rows["two"][0]
+        block = rows.select(["id", "copies", "part", "text"]).to_pandas().sort_values("id")
+        return pa.Table.from_pandas(_compare_block(block, two_parts, threshold, sketch),
+                                    preserve_index=False)
 
     return compare
 

@@ -38,6 +38,23 @@ def test_all_links_are_found(make, odd_texts, monkeypatch):
     _check(make, texts + [prose(50, 250)] * 5)
 
 
+def test_a_large_group_is_compared_in_small_blocks(make, monkeypatch):
+    monkeypatch.setattr(similarity_join, "BLOCK_SETS", 20)
+    compare = similarity_join._compare
+
+    def bounded(threshold):
+        compare_rows = compare(threshold)
+
+        def checked(rows):
+            assert rows.num_rows <= 80, "more than two parts at once"
+            return compare_rows(rows)
+
+        return checked
+
+    monkeypatch.setattr(similarity_join, "_compare", bounded)
+    _check(make, [_edited(prose(50, 250), n % 14, n) for n in range(200)])
+
+
 def test_tables_without_links(make):
     _check(make, [prose(i, 50) for i in range(5)])
     _check(make, [None, "", None])
