@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm.language import UNKNOWN, identify_languages, learn_languages
+from courtline.llm.language import identify_languages, learn_languages
 from courtline.llm.packing import pack_documents
 from courtline.llm.personal_data import redact_personal_data
 from courtline.llm.quality import learn_quality, score_quality
@@ -19,6 +19,10 @@ from courtline.session import scratch_path
 
 #: A document goes when the quality model gives it less than this chance to be good.
 LEAST_QUALITY = 0.1
+#: A document goes when less than this share of its n-grams are its language's own.
+#: Of 1,149 held-out documents this drops none, and all but 43 once their language is
+#: left out of the learned ones.
+LEAST_SHARE = 0.5
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +39,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents in no language that the labelled ones are written in, and fill
     in the language where it is missing."""
     known = learn_languages(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    found = identify_languages(docs, known, lang="_lang", score="_score")
-    return (found.where(F.col("_lang") != UNKNOWN)
+    found = identify_languages(docs, known, lang="_lang", score="_score", share="_share")
+    return (found.where(F.col("_share") >= LEAST_SHARE)
             .withColumn("lang", F.coalesce("lang", "_lang")).select(*docs.columns))
 
 

@@ -83,11 +83,12 @@ class LanguageFilter:
             np.mean((self.slots[i // 64] >> np.uint64(i % 64)) & np.uint64(1)) ** HASHES
             for i in range(len(self.languages))])
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """Language and its share of the n-grams that any language contains."""
+    def predict(self, text: str | None) -> tuple[str, float, float]:
+        """Language, its share of the n-grams that any language contains, and its
+        share of all n-grams of the text."""
         found = grams(text or "")
         if not len(found) or not self.languages:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 0.0
         places = [_slot(found, m) for m in _MULTIPLIERS[:HASHES]]
         counts = []
         for word in range(len(self.slots)):
@@ -97,7 +98,9 @@ class LanguageFilter:
         true = (np.array(counts) - self._chance * len(found)) / (1 - self._chance)
         true = np.maximum(true, 0)
         best = int(np.argmax(true))
-        return self.languages[best], float(true[best] / max(true.sum(), 1))
+        if not true[best]:
+            return UNKNOWN, 0.0, 0.0
+        return self.languages[best], float(true[best] / max(true.sum(), 1)), float(true[best] / len(found))
 
 
 def _slot(hashed: np.ndarray, multiplier: np.uint64) -> np.ndarray:
@@ -121,23 +124,28 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
 
 
 def identify_languages(df: DataFrame, known: LanguageFilter, text: str = "text",
-                       lang: str = "lang_pred", score: str = "lang_score") -> DataFrame:
-    """Add the language of every whole text and a score from 0 to 1.
-
-    A text that is null or has no letter is ``und`` with score 0, and so is every
-    text if ``known`` has learned nothing.
+                       lang: str = "lang_pred", score: str = "lang_score",
+                       share: str = "lang_share") -> DataFrame:
+    """Add the language of every whole text, a score from 0 to 1 against the other
+    languages, and the share (0 to 1) of all the text's n-grams that are the
+    language's own: it is small for a text in a language that was not learned.
+
+    A text that is null, has no letter or no n-gram of a learned language is ``und``
+    with score and share 0, and so is every text if ``known`` has learned nothing.
     """
     shared = df.sparkSession.sparkContext.broadcast(known)
 
-    @F.arrow_udf("lang string, score double")
+    @F.arrow_udf("lang string, score double, share double")
     def identify(texts: pa.Array) -> pa.Array:
         found = [shared.value.predict(t.as_py()) for t in texts]
         return pa.StructArray.from_arrays(
             [pa.array([f[0] for f in found], pa.string()),
-             pa.array([f[1] for f in found], pa.float64())], ["lang", "score"])
+             pa.array([f[1] for f in found], pa.float64()),
+             pa.array([f[2] for f in found], pa.float64())], ["lang", "score", "share"])
 
     return (df.withColumn("_found", identify(F.col(text)))
-            .withColumns({lang: F.col("_found.lang"), score: F.col("_found.score")})
+            .withColumns({lang: F.col("_found.lang"), score: F.col("_found.score"),
+                          share: F.col("_found.share")})
             .drop("_found"))
 
 
