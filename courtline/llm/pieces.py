@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import itertools
 import os
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtline.llm.batches import row_slices
+
 #: Default model file below the folder named by TOKENIZER_DIR.
 DEFAULT_FILE = "piece_bpe_32k.model"
 #: Characters of text that share one table of distinct words (a longer text has its own).
@@ -96,13 +97,6 @@ def _marked_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     return words, counts
 
 
-def _slices(sizes: np.ndarray, most: int) -> Iterator[slice]:
-    """Consecutive rows of about ``most`` in all; one row at least."""
-    group = np.cumsum(sizes) // most
-    starts = [0, *np.flatnonzero(np.diff(group)) + 1, len(sizes)]
-    return (slice(a, b) for a, b in zip(starts, starts[1:]) if b > a)
-
-
 _codecs: dict[bytes, PieceCodec] = {}
 
 
@@ -128,8 +122,8 @@ def encode_pieces(df: DataFrame, model: str | None = None, text: str = "text",
     def encode(texts: pa.Array) -> pa.Array:
         codec = _worker_codec(shared)
         sizes = pc.utf8_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
-        parts = [codec.encode(texts[rows.start:rows.stop])
-                 for rows in _slices(sizes, TABLE_CHARS)]
+        parts = [codec.encode(texts[rows])
+                 for rows in row_slices(sizes, TABLE_CHARS)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return df.withColumn(ids, encode(F.col(text)))
@@ -144,8 +138,8 @@ def decode_pieces(df: DataFrame, model: str | None = None, ids: str = "piece_ids
     def decode(rows: pa.Array) -> pa.Array:
         codec = _worker_codec(shared)
         sizes = rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        return pa.array([t for part in _slices(sizes, DECODED_IDS)
-                         for t in codec.decode(rows[part.start:part.stop])], pa.string())
+        return pa.array([t for part in row_slices(sizes, DECODED_IDS)
+                         for t in codec.decode(rows[part])], pa.string())
 
     return df.withColumn(text, decode(F.col(ids)))
 
