@@ -24,8 +24,10 @@ _OBJECT_START = r"^[ \t\r\n]*\{"
 
 def is_json(text: Column) -> Column:
     """True when ``text`` is one JSON value with nothing behind it."""
-    elements = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    return F.coalesce(elements == 1, F.lit(False))
+    # a text that closes the array itself ends both of them at the same length
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(alone & followed, F.lit(False))
 
 
 def is_object(text: Column) -> Column:

@@ -11,15 +11,14 @@ the number under ``<root>/_layout``, and it can't be changed afterwards.
 A merge reads and rewrites only the buckets its new rows touch: the merged rows of
 those buckets are staged under ``<root>/_staging`` and then swapped in with dynamic
 partition overwrite. A complete staging folder is the only full copy until the swap
-ends, so it is removed after success only, and the next write finishes a swap that
-was interrupted. There is a single writer at a time. It writes games before plays,
+ends, so it is removed after success only, and every write first finishes swaps that
+were interrupted, in their order. There is a single writer at a time. It writes games before plays,
 so a failed run is repaired by running it again (merges are idempotent).
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,7 +72,6 @@ class Warehouse:
         if buckets and stored and buckets != stored:
             raise ValueError(f"{root} has {stored} buckets, not {buckets}")
         self.buckets = stored or buckets or DEFAULT_BUCKETS
-        self._recovered = False
         checkpoint_root(spark)
 
     # -- paths and the file system -------------------------------------------------
@@ -188,6 +186,7 @@ class Warehouse:
         schema = WAREHOUSE_SCHEMAS[name]
         out = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema])
         if name in BUCKETED:
+            self._recover()
             out = self._laid_out(name, out.withColumn("bucket",
                                                       bucket_of(F.col("game_id"), self.buckets)))
             out.write.mode("append").partitionBy("bucket").parquet(self.path(name))
@@ -207,7 +206,10 @@ class Warehouse:
     def _replace_buckets(self, name: str, rows: DataFrame) -> list[int]:
         """Overwrite exactly the buckets present in ``rows`` (staged first, since a
         table cannot be overwritten while it is being read); returns those buckets."""
-        staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+        # folders sort by their numbers, so swaps that fail can be repeated in order
+        number = 1 + max([int(n.split("-")[0]) for n in self._names(f"{self.root}/_staging")
+                          if n.split("-")[0].isdigit()], default=0)
+        staging = f"{self.root}/_staging/{number:012d}-{name}"
         self._laid_out(name, rows).write.mode("errorifexists").partitionBy("bucket").parquet(
             staging)
         written = self._swap_in(name, staging)
@@ -222,16 +224,14 @@ class Warehouse:
                 if n.startswith("bucket=")]
 
     def _recover(self) -> None:
-        """Once per writer: finish swaps that were interrupted. Their staging folders
-        belong to an earlier run, so they are marked as applied and stay."""
-        if self._recovered:
-            return
-        self._recovered = True
-        for folder in self._names(f"{self.root}/_staging"):
+        """Finish swaps that were interrupted, oldest first, before anything newer is
+        written. Another run may have made their staging folders, so they stay and are
+        marked as applied."""
+        for folder in sorted(self._names(f"{self.root}/_staging")):
             staging = f"{self.root}/_staging/{folder}"
             inside = self._names(staging)
             if "_SUCCESS" in inside and "_applied" not in inside:
-                self._swap_in(folder.rpartition("-")[0], staging)
+                self._swap_in(folder.split("-")[1], staging)
                 self._mark(f"{staging}/_applied")
 
     def merge(self, name: str, new_rows: DataFrame, written_at: Column | None = None) -> None:

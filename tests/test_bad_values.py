@@ -24,9 +24,9 @@ def _summaries(spark, payloads):
 
 def test_what_counts_as_a_document(spark):
     payloads = ['{"a":1} xyz', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "[1]", "5", "{", "", None,
-                '{"a":1,"a":2}', " {} ", '{"plays":[]}']
+                '{"a":1,"a":2}', " {} ", '{"plays":[]}', "{}] x", "{}][{}", "{},0][{}"]
     reasons = {r.fetch_id: r.reason for r in feed.quarantine_fetches(_summaries(spark, payloads)).collect()}
-    assert reasons == {**dict.fromkeys([0, 1, 2, 5, 6], "unparseable"), 3: "not_object",
+    assert reasons == {**dict.fromkeys([0, 1, 2, 5, 6, 11, 12, 13], "unparseable"), 3: "not_object",
                        4: "not_object", 7: "missing_payload"}
 
 

@@ -67,6 +67,25 @@ def test_interrupted_swap_is_finished_by_the_next_write(spark, stored, monkeypat
     assert stored.read("games").where("game_id = 'g3'").first().name == "newer"
 
 
+def test_writes_after_a_failed_swap_are_kept(spark, stored, monkeypatch):
+    def broken(self, name, staging):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(Warehouse, "_swap_in", broken)
+        with pytest.raises(RuntimeError, match="stopped"):
+            stored.merge("games", _padded(stored, _games(spark, ["g1", "g2", "h1"], "first")))
+    # the same object goes on writing: the failed merge comes first, the later ones win
+    stored.merge("games", _padded(stored, _games(spark, ["g1", "h2"], "second")))
+    stored.append("games", _padded(stored, _games(spark, ["h3"], "third")))
+    again = Warehouse(spark, stored.root)
+    again.merge("games", _padded(again, _games(spark, ["g5"], "fourth")))
+    rows = {r.game_id: r.name for r in again.read("games").collect()}
+    assert len(rows) == again.read("games").count() == 33
+    assert {i: rows[i] for i in ("g1", "g2", "g5", "h1", "h2", "h3")} == {
+        "g1": "second", "g2": "first", "g5": "fourth", "h1": "first", "h2": "second", "h3": "third"}
+
+
 def test_merge_prunes_the_scan(spark, stored):
     buckets = stored.buckets_of(_games(spark, ["g1"]))
     plan = stored.read("games", buckets)._jdf.queryExecution().executedPlan().toString()
