@@ -104,3 +104,23 @@ def kth_smallest(values: DataFrame, group_cols: list[str], value_col: str,
            .where((idx >= F.col("_before")) & (idx < F.col("_before") + F.col("_n"))))
     return hit.select(*group_cols, *[c for c in targets.columns if c not in group_cols],
                       F.col(value_col).alias(out_col))
+
+
+def prefix_sums(df: DataFrame, group_cols: list[str], order_cols: list[str | Column],
+                weights: dict[str, Column], num_partitions: int | None = None) -> DataFrame:
+    """:func:`prefix_sum` of several whole-number weights at once, named by their keys."""
+    names = list(weights)
+    ranged = pinned(df.withColumns({f"_w_{n}": w.cast("long") for n, w in weights.items()})
+                    .repartitionByRange(_partitions(df, num_partitions),
+                                        *[F.col(c) for c in group_cols], *order_cols)
+                    .withColumn(_PID, F.spark_partition_id()))
+    earlier = Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy(*group_cols, _PID).agg(*[F.sum(f"_w_{n}").alias(n) for n in names])
+               .select(*group_cols, _PID, *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"_o_{n}")
+                                            for n in names]))
+    local = Window.partitionBy(*group_cols, _PID).orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, -1)
+    summed = ranged.select(*df.columns, _PID, *[F.coalesce(F.sum(f"_w_{n}").over(local), F.lit(0))
+                                                .alias(f"_l_{n}") for n in names])
+    return summed.join(offsets, [*group_cols, _PID]).select(
+        *df.columns, *[(F.col(f"_l_{n}") + F.col(f"_o_{n}")).alias(n) for n in names])

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators import normalize as nz
+from courtline.operators import repair as rp
 from courtline.sources import feed
 from courtline.sources.tables import Tables
 
@@ -93,3 +94,7 @@ def clock_seconds(spark: SparkSession, base_dir: str) -> DataFrame:
 def correction_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     tb = Tables(spark, base_dir)
     return nz.correction_diff(tb.plays, nz.normalize_plays(feed.current_documents(tb.summaries)))
+
+
+def repair_plays(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rp.repair_plays(Tables(spark, base_dir).plays)

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtline.operators import games as g
+from courtline.operators import players as pl
 from courtline.operators import predictions as pr
 from courtline.operators import reports as r
 from courtline.operators import teams as t
 from courtline.operators.common import only_game
+from courtline.operators.ratings import team_ratings as team_ratings_of
 from courtline.sources.tables import Tables
 
 
@@ -172,3 +174,15 @@ def recent_ingest_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def recent_training_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     return r.recent_training_runs(Tables(spark, base_dir).training_runs)
+
+
+def team_form(spark: SparkSession, base_dir: str, window: int = 10) -> DataFrame:
+    return t.team_form(team_games(spark, base_dir), Tables(spark, base_dir).games, window)
+
+
+def team_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return team_ratings_of(team_games(spark, base_dir))
+
+
+def player_box_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pl.player_box_scores(Tables(spark, base_dir).plays)

@@ -15,10 +15,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.functions.features import FEATURES, feature_map
+from courtline.functions.features import FEATURES, feature_map, with_features
 from courtline.operators import evaluation as ev
 from courtline.operators import features as fe
 from courtline.operators import model as mo
+from courtline.operators.common import is_eligible
+from courtline.operators.predictions import current_predictions
+from courtline.operators.reports import latest_training_run
 from courtline.session import checkpoint_root, scratch_path
 from courtline.sources.tables import Tables
 from courtline.sources.warehouse import Warehouse
@@ -135,6 +138,37 @@ def score_plays(spark: SparkSession, plays: DataFrame, model_path: str,
         (F.col("model_path") == model_path) & (F.col("scored_at") == F.lit(when)))
 
 
+def refresh_predictions(spark: SparkSession, plays: DataFrame, predictions: DataFrame, model_path: str,
+                        saved_at: str | None = None, warehouse: Warehouse | None = None,
+                        scored_at: dt.datetime | None = None) -> DataFrame:
+    """Score only what ``model_path`` has not scored (``missing``) or scored before the
+    play was last stored (``stale``); one row for each such play with the probability it
+    replaces. With a warehouse the rows are upserted into its prediction store.
+
+    The model is loaded from ``saved_at`` when it lies elsewhere than its name says; a
+    missing model is an error, also when nothing is due.
+    """
+    checkpoint_root(spark)
+    model = mo.load(saved_at or model_path)
+    store = current_predictions(predictions.where(F.col("model_path") == model_path)).select(
+        "game_id", "play_id", F.col("home_win_probability").alias("previous_probability"),
+        F.col("scored_at").alias("_scored_at"))
+    reason = (F.when(F.col("_scored_at").isNull(), F.lit("missing"))
+              .when(F.col("updated_at") > F.col("_scored_at"), F.lit("stale")))
+    scorable = plays.where(is_eligible() & F.col("period").isNotNull())
+    due = (scorable.join(store, ["game_id", "play_id"], "left").withColumn("reason", reason)
+           .where(F.col("reason").isNotNull()))
+    scored = mo.home_win_probability(model, with_features(due)).select(
+        "game_id", "play_id", F.lit(model_path).alias("model_path"), "reason", "previous_probability",
+        "home_win_probability", F.lit(scored_at or _now()).cast("timestamp").alias("scored_at"))
+    # stored first: the merge changes what the plan reads
+    scored = scored.checkpoint()
+    if warehouse is not None:
+        warehouse.ensure_tables(("predictions",))
+        warehouse.merge("predictions", scored)
+    return scored
+
+
 def scoring_report(scored: DataFrame, model_path: str, game_id: str | None = None) -> DataFrame:
     """One row of what a scoring run did: the model, the rows it scored and
     the game it was limited to (NULL for all games)."""
@@ -205,3 +239,14 @@ def score_states_job(spark: SparkSession, base_dir: str) -> DataFrame:
     path = trained_model(spark, base_dir)
     rejected = scratch_path(spark, "rejected_states")
     return score_states(spark, Tables(spark, base_dir).game_states, path, rejected)
+
+
+def refresh_predictions_job(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Bring a copy of the prediction store up to date for ``model_path``, by default the
+    newest training run's; the model is one trained on the stored plays."""
+    from courtline.plans.warehouse_jobs import warehouse_from
+    tb = Tables(spark, base_dir)
+    newest = latest_training_run(tb.training_runs).first()
+    wh = warehouse_from(spark, base_dir, ("predictions",))
+    return refresh_predictions(spark, tb.plays, wh.read("predictions"), model_path or newest["model_path"],
+                               saved_at=trained_model(spark, base_dir), warehouse=wh)
