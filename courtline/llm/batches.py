@@ -6,6 +6,8 @@ import itertools
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def row_slices(sizes: np.ndarray, most: int) -> Iterator[slice]:
@@ -13,3 +15,8 @@ def row_slices(sizes: np.ndarray, most: int) -> Iterator[slice]:
     group = np.cumsum(sizes) // most
     starts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(sizes)]
     return (slice(a, b) for a, b in itertools.pairwise(starts) if b > a)
+
+
+def text_slices(texts: pa.StringArray, most: int) -> Iterator[slice]:
+    """Consecutive texts of about ``most`` bytes together, one text at least."""
+    return row_slices(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), most)

@@ -5,7 +5,8 @@ can ever join them: the text may be cut there and the fragments encoded on
 their own, whatever surrounds them. White space is the most frequent such cut
 (the tokenizers handled here drop it), so a text is first cut into chunks;
 the words of a chunk are cut again wherever a pair is impossible. Chunks repeat
-a lot, so each worker keeps the ids of recent ones in a bounded memo.
+a lot, so the distinct ones of some megabytes of text are encoded once; nothing is
+kept after that.
 """
 
 from __future__ import annotations
@@ -18,13 +19,16 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtline.llm.batches import text_slices
+
 #: Default tokenizer file below the folder named by TOKENIZER_DIR.
 DEFAULT_FILE = "word_bpe_49k.json"
-#: Chunks a worker remembers (about 150 MB).
-MEMO_CHUNKS = 700_000
+#: Characters of text whose distinct chunks are encoded together (a longer text is alone).
+TABLE_CHARS = 4_000_000
 
 #: White space to Python but not to the tokenizer's patterns.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -42,27 +46,16 @@ def tokenizer_json(path: str | None = None) -> str:
 
 
 class _Memo(dict):
-    """Remembers ``compute(key)`` for recent keys: when full, the present
-    generation becomes the old one and only keys used again come back."""
+    """Remembers ``compute(key)``."""
 
-    def __init__(self, compute, size: int):
+    def __init__(self, compute):
         super().__init__()
-        self._compute, self._size, self._old = compute, size // 2, {}
+        self._compute = compute
 
     def __missing__(self, key):
-        value = self._old.get(key)
-        if value is None:
-            value = self._compute(key)
-        if len(self) >= self._size:
-            self._old = dict(self)
-            self.clear()
-        self[key] = value
+        value = self[key] = self._compute(key)
         return value
 
-    def rest(self) -> None:
-        """Keep the present generation only."""
-        self._old = {}
-
 
 class Codec:
     """Encodes and decodes like the tokenizer whose JSON text is given."""
@@ -89,7 +82,7 @@ class Codec:
         self._tokens = np.empty(max([*self._ids.values(), *added.values()]) + 1, dtype=object)
         for token, i in [*self._ids.items(), *added.items()]:
             self._tokens[i] = token
-        self._chunks = _Memo(self._encode_chunk, MEMO_CHUNKS)
+        self._chunks = _Memo(self._encode_chunk)
         # how the tokenizer spells the bytes of letters beyond ASCII
         self._as_bytes = {c: self._library.pre_tokenizer.pre_tokenize_str(chr(c))[0][0]
                           for c in range(0xc0, 0x100) if chr(c).isalpha()}
@@ -98,22 +91,34 @@ class Codec:
         """Token ids of the whole text as little-endian unsigned 32-bit numbers."""
         if not text:
             return b""
-        if self._split_added and "<" in text and len(parts := self._split_added.split(text)) > 1:
+        if self._split_added and len(parts := self._split_added.split(text)) > 1:
             return b"".join(self._added[p] if i % 2 else self.encode(p)
                             for i, p in enumerate(parts))
         words = _WHITE_SPACE.split(text) if _SEPARATORS.search(text) else text.split()
         return b"".join(map(self._chunks.__getitem__, words))
 
+    def encode_all(self, texts: pa.StringArray) -> pa.BinaryArray:
+        """:meth:`encode` of many texts; a null text counts as empty."""
+        texts = texts.fill_null("")
+        # texts that white space alone doesn't part into chunks are encoded one by one
+        special = pc.match_substring_regex(texts, "|".join(
+            [_SEPARATORS.pattern, *([self._split_added.pattern] if self._split_added else [])]))
+        split = pc.utf8_split_whitespace(pc.if_else(special, "", texts))
+        chunks = split.values.dictionary_encode()
+        coded = pa.array([self._chunks[c] for c in chunks.dictionary.to_pylist()], pa.binary())
+        joined = pc.binary_join(pa.ListArray.from_arrays(split.offsets, coded.take(chunks.indices)), b"")
+        if pc.any(special).as_py():
+            joined = pc.replace_with_mask(joined, special, pa.array(
+                [self.encode(t) for t in texts.filter(special).to_pylist()], pa.binary()))
+        self._chunks.clear()
+        return joined
+
     def decode(self, ids: np.ndarray) -> str:
         """The text the tokenizer itself makes of the ids, special tokens included."""
         if self._library.decoder is not None:
             return self._library.decode(ids.tolist(), skip_special_tokens=False)
         return " ".join(self._tokens[ids].tolist())
 
-    def rest(self) -> None:
-        """Give memory back between tasks: other work may follow in this process."""
-        self._chunks.rest()
-
     def _encode_chunk(self, chunk: str) -> bytes:
         plain = _PLAIN_CHUNK.fullmatch(chunk)
         if not plain:
@@ -160,7 +165,8 @@ def encode_texts(df: DataFrame, tokenizer: str | None = None, text: str = "text"
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         codec = worker_codec(spec)
-        coded = [codec.encode(t.as_py()) for t in texts]
+        coded = [ids for rows in text_slices(texts, TABLE_CHARS)
+                 for ids in codec.encode_all(texts[rows]).to_pylist()]
         ends = np.cumsum([0] + [len(c) // 4 for c in coded])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                         pa.array(np.frombuffer(b"".join(coded), "<i4")))

@@ -98,8 +98,6 @@ class LanguageFilter:
         true = (np.array(counts) - self._chance * len(found)) / (1 - self._chance)
         true = np.maximum(true, 0)
         best = int(np.argmax(true))
-        if not true[best]:
-            return UNKNOWN, 0.0, 0.0
         return self.languages[best], float(true[best] / max(true.sum(), 1)), float(true[best] / len(found))
 
 
@@ -110,16 +108,18 @@ def _slot(hashed: np.ndarray, multiplier: np.uint64) -> np.ndarray:
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                     sample_texts: int = SAMPLE_TEXTS) -> LanguageFilter:
     """A filter learned from a sample of up to about ``sample_texts`` labelled texts
-    for each language. Rows without a text or label are not used."""
+    for each language. Rows without a text or label are not used, and a repeated text
+    counts once."""
     usable = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()
                             & (F.octet_length(text) <= SAMPLE_BYTES))
-    sizes = {r[0]: r[1] for r in usable.groupBy(lang).count().collect()}
+    sizes = {r[0]: max(r[1], 1) for r in usable.groupBy(lang).agg(
+        F.approx_count_distinct(F.xxhash64(text))).collect()}
     chance = F.lit(0.0)
     for name, rows in sizes.items():
         chance = F.when(F.col(lang) == name, min(1.0, sample_texts / rows)).otherwise(chance)
     # the text decides, so the sample is the same however the table is partitioned
     drawn = F.pmod(F.xxhash64(text), F.lit(1 << 20)) < chance * (1 << 20)
-    sample = usable.where(drawn).select(text, lang).toPandas()
+    sample = usable.where(drawn).select(text, lang).distinct().toPandas().sort_values([lang, text])
     return LanguageFilter.learn(sample[text].tolist(), sample[lang].tolist())
 
 
@@ -130,8 +130,10 @@ def identify_languages(df: DataFrame, known: LanguageFilter, text: str = "text",
     languages, and the share (0 to 1) of all the text's n-grams that are the
     language's own: it is small for a text in a language that was not learned.
 
-    A text that is null, has no letter or no n-gram of a learned language is ``und``
-    with score and share 0, and so is every text if ``known`` has learned nothing.
+    A text that is null or has no letter is ``und`` with score and share 0, and so is
+    every text if ``known`` has learned nothing. A text without any n-gram of a learned
+    language gets the first of them, also with score and share 0. Columns that already
+    have these names are replaced.
     """
     shared = df.sparkSession.sparkContext.broadcast(known)
 
@@ -143,10 +145,8 @@ def identify_languages(df: DataFrame, known: LanguageFilter, text: str = "text",
              pa.array([f[1] for f in found], pa.float64()),
              pa.array([f[2] for f in found], pa.float64())], ["lang", "score", "share"])
 
-    return (df.withColumn("_found", identify(F.col(text)))
-            .withColumns({lang: F.col("_found.lang"), score: F.col("_found.score"),
-                          share: F.col("_found.share")})
-            .drop("_found"))
+    found = identify(F.col(text))
+    return df.withColumns({lang: found["lang"], score: found["score"], share: found["share"]})
 
 
 def document_languages(spark: SparkSession, base_dir: str, folds: int = 5) -> DataFrame:

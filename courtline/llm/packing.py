@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtline.llm.bpe import tokenizer_json, worker_codec
+from courtline.llm.batches import text_slices
+from courtline.llm.bpe import TABLE_CHARS, tokenizer_json, worker_codec
 
 CAPACITY = 2048
 #: Id that ends each document.
@@ -126,16 +127,17 @@ def pack_documents(df: DataFrame, tokenizer: str | None = None, capacity: int =
                 (key, batch.schema.field(0).type), ("start", pa.int64()), ("length", pa.int64()),
                 ("token_ids", pa.binary()), ("doc_tokens", pa.int64()),
                 ("sequence_id", pa.int64()), ("offset", pa.int64())])
-            for doc, content in zip(batch.column(0), batch.column(1)):
-                ids = codec.encode(content.as_py()) + end
-                start, total, doc = 0, len(ids) // 4, doc.as_py()
-                for length in piece_lengths(total, capacity):
-                    sequences.add((doc, start, ids[4 * start:4 * (start + length)], total))
-                    start += length
-                if len(sequences.rows) >= BATCH_PIECES:
-                    yield flush()
+            for rows in text_slices(batch.column(1), TABLE_CHARS):
+                docs = batch.column(0)[rows].to_pylist()
+                for doc, coded in zip(docs, codec.encode_all(batch.column(1)[rows])):
+                    ids = coded.as_py() + end
+                    start, total = 0, len(ids) // 4
+                    for length in piece_lengths(total, capacity):
+                        sequences.add((doc, start, ids[4 * start:4 * (start + length)], total))
+                        start += length
+                    if len(sequences.rows) >= BATCH_PIECES:
+                        yield flush()
         sequences.close()
-        codec.rest()
         if sequences.rows:
             yield flush()
 

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtline.llm.batches import row_slices
+from courtline.llm.batches import text_slices
 
 #: Fewest words of a run; it also repeats its period at least once in full.
 LEAST_WORDS = 12
@@ -218,8 +218,7 @@ def collapse_runs(df: DataFrame, text: str = "text", runs: str = "runs",
     """
     @F.arrow_udf("runs array<struct<start:long,length:long,period:long>>, collapsed string")
     def found(texts: pa.Array) -> pa.Array:
-        sizes = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
-        parts = [runs_and_rest(texts[rows]) for rows in row_slices(sizes, TEXT_CHARS)]
+        parts = [runs_and_rest(texts[rows]) for rows in text_slices(texts, TEXT_CHARS)]
         return pa.concat_arrays(parts or [runs_and_rest(texts)])
 
     both = found(F.col(text))

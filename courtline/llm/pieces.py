@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm.batches import row_slices
+from courtline.llm.batches import row_slices, text_slices
 
 #: Default model file below the folder named by TOKENIZER_DIR.
 DEFAULT_FILE = "piece_bpe_32k.model"
@@ -121,9 +121,7 @@ def encode_pieces(df: DataFrame, model: str | None = None, text: str = "text",
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         codec = _worker_codec(shared)
-        sizes = pc.utf8_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
-        parts = [codec.encode(texts[rows])
-                 for rows in row_slices(sizes, TABLE_CHARS)]
+        parts = [codec.encode(texts[rows]) for rows in text_slices(texts, TABLE_CHARS)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return df.withColumn(ids, encode(F.col(text)))

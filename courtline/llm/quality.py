@@ -3,7 +3,7 @@
 Random indexing gives every token a sparse random index vector; a token's word
 vector is the sum of the index vectors seen next to it, so tokens used alike get
 similar vectors without a factorised matrix. A text is the mean vector of its
-tokens. Each white-space chunk counts as two tokens: its letters in lower case,
+tokens. Each white-space chunk, or piece of a long one, counts as two tokens: its letters in lower case,
 if the sample has them, and its shape (case, digits, punctuation), which every
 text in any language has. A chunk that repeats the one before it counts as a
 repetition instead. A two-layer network turns the mean into a score, and a
@@ -31,8 +31,8 @@ SIZE, PLACES, WINDOW = 64, 2, 2
 #: Texts of the sample that must have a token, and the most tokens kept.
 LEAST_TEXTS, MOST_TOKENS = 5, 30_000
 HIDDEN, EPOCHS, BATCH, STEP, DECAY = 32, 30, 64, 0.003, 1e-4
-#: Distinct chunks a worker remembers.
-MEMO_CHUNKS = 100_000
+#: Characters in a piece of a long chunk, and distinct pieces a worker remembers.
+PIECE_CHARS, MEMO_CHUNKS = 24, 100_000
 
 _SHAPES = [(re.compile(p), r) for p, r in (
     (r"[^\W\d_A-Z]+", "a"), (r"[A-Z]+", "A"), (r"\d+", "0"), (r"([^\w\s])\1{2,}", r"\1\1\1"))]
@@ -44,6 +44,8 @@ _REPEATED = "# again"
 
 def chunks_of(text: str) -> list[str]:
     chunks = text.split()
+    if max(map(len, chunks), default=0) > PIECE_CHARS:
+        chunks = [c[i:i + PIECE_CHARS] for c in chunks for i in range(0, len(c), PIECE_CHARS)]
     return chunks[:1] + [c if c != before else _REPEATED
                          for before, c in zip(chunks, chunks[1:])]
 
@@ -52,10 +54,10 @@ def tokens(chunk: str) -> tuple[str, str]:
     """A chunk's letters in lower case, and its shape."""
     if chunk.isalpha() and chunk.islower():
         return chunk, "#a"
-    shape = chunk if len(chunk) < 100 else chunk[:50] + chunk[-50:]
+    shape = chunk
     for pattern, mark in _SHAPES:
         shape = pattern.sub(mark, shape)
-    return "".join(filter(str.isalpha, chunk)).lower(), "#" + shape[:12]
+    return "".join(filter(str.isalpha, chunk)).lower(), "#" + shape
 
 
 @dataclass

@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtline.session import scratch_path
+from courtline.session import checkpoint_root, scratch_path
 
 #: Text bytes meant for one bucket; a task holds one bucket at a time.
 BUCKET_BYTES = 16 << 20
+#: Copies of a row that are more than one part in so many of all rows are spread.
+COPY_PARTS = 1000
 
 
 def bucket_count(df: DataFrame, size: Column, bucket_bytes: int = BUCKET_BYTES) -> int:
@@ -24,6 +26,21 @@ def bucket_count(df: DataFrame, size: Column, bucket_bytes: int = BUCKET_BYTES)
     return int(total // bucket_bytes) + 1
 
 
+def _numbered_copies(marked: DataFrame, parts: int = COPY_PARTS) -> DataFrame:
+    """``marked`` with different ``_copy`` numbers where more than one part in ``parts``
+    of all rows has the same ``_mark``: they would fill one bucket."""
+    sizes = marked.groupBy("_mark").agg(F.count(F.lit(1)).alias("_n"))
+    rows = marked.count()
+    many = [r["_mark"] for r in sizes.where((F.col("_n") > rows / parts) & (F.col("_n") > 1)).collect()]
+    if not many:
+        return marked
+    checkpoint_root(marked.sparkSession)
+    # the numbers are stored: a repeated task must not deal its copies out anew
+    copies = marked.where(F.col("_mark").isin(many)).withColumn(
+        "_copy", F.monotonically_increasing_id()).checkpoint()
+    return marked.where(~F.col("_mark").isin(many)).unionByName(copies)
+
+
 def shuffled_shards(df: DataFrame, path: str, shards: int, seed: int = 0,
                     key: str = "doc_id", text: str = "text",
                     bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -33,16 +50,19 @@ def shuffled_shards(df: DataFrame, path: str, shards: int, seed: int = 0,
 
     Rows keep all their columns and values, nulls included; equal rows are
     shuffled like different ones, and columns that already have these two names
-    are replaced. ``path`` must not exist yet. The seed and the keys decide the
-    result, not how the input is partitioned; only rows that share a key may
-    trade places when a lost task is repeated.
+    are replaced. ``path`` must not exist yet. The seed, the keys and the texts decide
+    the result, not how the input is partitioned; only rows that share key and text may
+    trade places.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in df.columns if c not in ("_shard", "_slot")])
     buckets = bucket_count(df, F.octet_length(F.coalesce(F.col(text), F.lit(""))) + 64,
                            bucket_bytes)
-    scattered = df.select(
-        row.alias("_row"), F.col(key).alias("_key"),
-        F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(buckets)).alias("_bucket"))
+    marked = df.select(row.alias("_row"), F.col(key).alias("_key"),
+                       F.xxhash64(F.lit(seed), F.col(key), F.col(text)).alias("_mark"),
+                       F.lit(0).cast("long").alias("_copy"))
+    spread = _numbered_copies(marked)
+    scattered = spread.withColumn(
+        "_bucket", F.pmod(F.xxhash64("_mark", "_copy"), F.lit(buckets)).cast("int"))
     counts = scattered.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
@@ -50,7 +70,8 @@ def shuffled_shards(df: DataFrame, path: str, shards: int, seed: int = 0,
         F.sum("_n").over(Window.partitionBy()).alias("_rows"))
 
     # sorted, so that a permutation meets the same rows whenever a task is repeated
-    shuffled = (scattered.repartition(buckets, "_bucket").sortWithinPartitions("_bucket", "_key")
+    shuffled = (scattered.repartitionById(buckets, "_bucket")
+                .sortWithinPartitions("_bucket", "_key", "_mark", "_copy")
                 .groupBy("_bucket").agg(F.shuffle(F.collect_list("_row"), seed).alias("_all")))
     # one row of counts for each bucket: 100 TB have some six million of them
     placed = shuffled.join(offsets, "_bucket").select(

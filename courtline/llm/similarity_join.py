@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm.components import connected
+from courtline.operators.graph import join_per_key, linked_groups
 from courtline.session import scratch_path
 
 WORDS = 5
@@ -189,9 +189,10 @@ def similar_texts(df: DataFrame, key: str = "doc_id", text: str = "text",
     # any two sets with a common band are connected through the band's smallest set
     banded = sets.select("id", F.explode("bands").alias("band"))
     heads = banded.groupBy("band").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("n"))
-    edges = (banded.join(heads.where(F.col("n") > 1), "band").where(F.col("id") != F.col("head"))
+    edges = (join_per_key(banded, heads.where(F.col("n") > 1), "band", "n", sets.count())
+             .where(F.col("id") != F.col("head"))
              .select(F.col("id").alias("a"), F.col("head").alias("b")).distinct())
-    members = stored(connected(edges), "members")
+    members = stored(linked_groups(edges), "members")
 
     # a large group is cut into parts, and every two parts meet in a block
     parts = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS)
@@ -209,7 +210,7 @@ def similar_texts(df: DataFrame, key: str = "doc_id", text: str = "text",
                 .applyInArrow(_compare(threshold), "id long, links long, head long"))
     compared = stored(compared, "compared")
     links = compared.groupBy("id").agg(F.sum("links").alias("links"))
-    classes = connected(compared.select(F.col("id").alias("a"), F.col("head").alias("b")))
+    classes = linked_groups(compared.select(F.col("id").alias("a"), F.col("head").alias("b")))
 
     known = (sets.select("set_key", "id", "copies").join(links, "id", "left")
              .join(classes, "id", "left").select(

@@ -27,6 +27,25 @@ def test_languages_of_unseen_texts(make, odd_texts):
     assert no_letter == {"und"}
 
 
+def test_letters_always_get_a_learned_language(make):
+    known = LanguageFilter.learn([_spoken(i, "aei") for i in range(20)], ["aa"] * 20)
+    rows = identify_languages(make(["OK", "qx", "ένα ποτάμι", "12 34", ""]), known).collect()
+    assert [(r.lang_pred, r.lang_share < 0.1) for r in rows] == [("aa", True)] * 3 + [("und", True)] * 2
+
+
+def test_a_repeated_text_is_sampled_once(spark, make):
+    df = make([_spoken(i, "aei") for i in range(50)], ["aa"] * 50)
+    many = df.where("doc_id = 0").crossJoin(spark.range(100_000).select("id").withColumnRenamed("id", "n"))
+    usual = learn_languages(df)
+    assert (learn_languages(df.unionByName(many.select(*df.columns))).slots == usual.slots).all()
+
+
+def test_all_pieces_of_a_text_without_spaces_count():
+    model = QualityModel.learn([prose(i, 60) for i in range(40)] + ["%&" * 40 + "7" * 40] * 40, [1, 0] * 40)
+    plain, other = "字" * 3000, "字" * 1400 + "%&7" * 60 + "字" * 1420
+    assert (model.pooled(plain) != model.pooled(other)).any()
+
+
 def test_more_languages_than_bits_in_a_word():
     names = [f"l{i:02}" for i in range(70)]
     texts = [" ".join(chr(0x4e00 + 9 * i + j % 9) * 6 for j in range(40)) for i in range(70)]

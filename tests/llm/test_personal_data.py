@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from courtline.llm.personal_data import find_personal_data, redact_personal_data
 
@@ -34,7 +35,7 @@ def test_rules_match_plain_expressions(make, odd_texts):
     rows = find_personal_data(make(texts)).collect()
     assert len(rows) == len(texts)
     for row in rows:
-        assert [tuple(s) for s in row.spans if s.kind != "id"] == [
+        assert [tuple(s)[:3] for s in row.spans if s.kind != "id"] == [
             (kind, m.start(), m.end()) for kind, (pattern, valid) in RULES.items()
             for m in re.finditer(pattern, texts[row.doc_id] or "") if valid(m[0])]
 
@@ -52,6 +53,30 @@ def test_patterns_learn_new_identifiers(make):
     assert rows[21] == texts[21] and rows[23] is None
 
 
+def test_patterns_discover_mostly_unknown_identifiers(make):
+    texts = [f"reach me at +1 555 000 {i:04} soon" for i in range(40)]
+    texts += [f"reach me at 555 123 {i:04} soon" for i in range(60)]
+    # an order number is a phone number now and then
+    texts += [f"see order number 7700{i:04} there" for i in range(300)]
+    texts += [f"see order number +1 555 222 {i:04} there" for i in range(8)]
+    rows = {r.doc_id: r.text for r in redact_personal_data(make(texts)).collect()}
+    assert {rows[i] for i in range(40, 100)} == {"reach me at <ID> soon"}
+    assert all(rows[i] == texts[i] for i in range(100, 400))
+    assert {rows[i] for i in range(400, 408)} == {"see order number <PHONE> there"}
+
+
+def test_time_grows_with_the_matches(make):
+    def seconds(count):
+        text = " ".join(f"é{i}@example.com id {i}-000" for i in range(count))
+        start = time.monotonic()
+        found = redact_personal_data(make([text])).first().text
+        assert found.count("<EMAIL>") == count
+        return time.monotonic() - start
+
+    seconds(100)  # the first run compiles the plan
+    assert seconds(100_000) < 60
+
+
 def test_overlapping_spans_and_empty_table(make):
     text = "x 1.2.3.4@host.example.com y +4111 1111 1111 1111 z"
     assert [r.text for r in redact_personal_data(make([text])).collect()] == ["x <EMAIL> y +<CARD> z"]

@@ -2,7 +2,9 @@
 
 from collections import Counter
 
-from courtline.llm.sharding import shuffled_shards
+from pyspark.sql import functions as F
+
+from courtline.llm.sharding import _numbered_copies, shuffled_shards
 from courtline.session import scratch_path
 
 
@@ -36,3 +38,17 @@ def test_order_follows_the_seed_only(spark, make):
 def test_fewer_rows_than_shards_and_none(spark, make):
     assert sorted(r._shard for r in _shards(spark, make(["a", None, "c"]), 16)) == [0, 1, 2]
     assert _shards(spark, make([]), 16) == []
+
+
+def test_copies_and_shared_keys_are_spread(spark, make):
+    # half of all rows are one row, and a quarter share a null key
+    df = make(["same"] + [f"text {i}" for i in range(500)])
+    df = df.unionByName(df.where("doc_id = 0").crossJoin(spark.range(1000).toDF("n")).select(*df.columns))
+    df = df.withColumn("doc_id", F.when(F.col("doc_id") < 250, F.col("doc_id")))
+    rows = _shards(spark, df, 8, bucket_bytes=4000)
+    assert len(rows) == 1501
+    copies = Counter(r._shard for r in rows if r.text == "same")
+    assert min(copies.values()) > 80
+    marked = df.select(F.xxhash64("text").alias("_mark"), F.lit(0).cast("long").alias("_copy"))
+    spread = _numbered_copies(marked).groupBy("_mark", "_copy").count()
+    assert spread.agg(F.max("count")).first()[0] == 1

@@ -3,7 +3,7 @@
 import numpy as np
 
 from courtline.llm import similarity_join
-from courtline.llm.components import connected
+from courtline.operators.graph import linked_groups
 from courtline.llm.similarity_join import groups_of, least_matches, ngrams, similar_texts
 from tests.llm.conftest import prose
 
@@ -71,6 +71,6 @@ def test_pairs_at_the_threshold_pass_every_step():
 
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(100)] + [(300, 200), (200, 300), (400, 400), (250, 300)]
-    rows = connected(spark.createDataFrame(edges, "a long, b long")).collect()
+    rows = linked_groups(spark.createDataFrame(edges, "a long, b long")).collect()
     assert {r.id: r.component for r in rows} == {
         **{i: 0 for i in range(101)}, 200: 200, 250: 200, 300: 200, 400: 400}
