@@ -45,9 +45,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class."""
-    kept = similar_texts(docs).where(F.col("doc_id") == F.col("class_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the first document of each near-duplicate class, whatever its id: a repeated
+    row stays once, and documents without an id stay if their texts differ."""
+    path = scratch_path(spark, "numbered")
+    # stored, so that every later use sees the same numbers
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    kept = similar_texts(numbered, key="_row").where(F.col("_row") == F.col("class_id")).select("_row")
+    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
