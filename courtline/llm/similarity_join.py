@@ -156,6 +156,7 @@ def text_sets(df: DataFrame, key: str, text: str) -> DataFrame:
             keys.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest()
                         if len(grams) else None)
             bands.append(band_keys(sketch(grams)) if len(grams) else None)
+        pa.default_memory_pool().release_unused()  # other work may follow in this process
         return pa.StructArray.from_arrays(
             [pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
             ["set_key", "bands"])
@@ -229,15 +230,16 @@ def _compare(threshold: float):
     def compare(rows: pa.Table) -> pa.Table:
         two_parts = rows["one"][0] != rows["two"][0]
         block = rows.select(["id", "copies", "part", "text"]).to_pandas().sort_values("id")
-        return pa.Table.from_pandas(_compare_block(block, two_parts, threshold, sketch),
-                                    preserve_index=False)
+        found = _compare_block(block, two_parts, threshold, sketch)
+        pa.default_memory_pool().release_unused()
+        return pa.Table.from_pandas(found, preserve_index=False)
 
     return compare
 
 
 def _pairs(count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All pairs of ``count`` members, some hundred thousand at a time."""
-    rows = max(1, 262_144 // count)
+    """All pairs of ``count`` members, some ten thousand at a time."""
+    rows = max(1, 65_536 // count)
     for start in range(0, count, rows):
         first, second = np.meshgrid(np.arange(start, min(count, start + rows)),
                                     np.arange(count), indexing="ij")
