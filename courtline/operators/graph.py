@@ -9,6 +9,8 @@ from courtline.session import checkpoint_root
 
 #: A key is hot when it has more than one part in so many of all rows.
 HOT_PARTS = 1000
+#: So few rows are one task's work at most, even if they all have one key.
+TASK_ROWS = 1_000_000
 
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, count: str, total: int) -> DataFrame:
@@ -19,6 +21,8 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, count: str, tota
     ``HOT_PARTS`` for each ``total`` of rows), so they are broadcast and their rows stay
     where they are; all others are shuffled.
     """
+    if total <= TASK_ROWS:
+        return rows.join(per_key, key)
     hot = F.broadcast(per_key.where(F.col(count) > total / HOT_PARTS))
     usual = per_key.where(F.col(count) <= total / HOT_PARTS)
     return rows.join(hot, key).unionByName(

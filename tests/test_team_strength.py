@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from courtline.operators import graph
 from courtline.operators.ratings import team_ratings
 from courtline.operators.sql import reference_sql
 from courtline.operators.teams import team_form
@@ -59,6 +60,14 @@ def test_ratings_equal_a_dense_solution(spark):
     assert rows["c"]["linked_teams"] == 2 and rows["b3"]["linked_teams"] == 16
 
 
+def test_groups_around_a_hot_node(spark, monkeypatch):
+    monkeypatch.setattr(graph, "TASK_ROWS", 0)  # as in a table too large for one task
+    edges = [(0, i) for i in range(1, 1500)] + [(i, i + 1) for i in range(2000, 2020)]
+    found = graph.linked_groups(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert {r["id"]: r["component"] for r in found} == {
+        **dict.fromkeys(range(1500), 0), **dict.fromkeys(range(2000, 2021), 2000)}
+
+
 def test_no_games_give_no_ratings(spark):
     assert team_ratings(sides(spark, [("a", "b", None, 3)])).collect() == []
 
