@@ -29,8 +29,9 @@ LEAST_KNOWN, TRUSTED = 5, 0.7
 #: What an unknown identifier keeps of its patterns' score: with 0.8, a pattern is trusted
 #: from about one known identifier in three.
 KEPT = 0.8
-#: Scores have settled when none changes by more; the most rounds until then.
-SETTLED, MOST_ROUNDS = 0.02, 12
+#: Rounds in which identifiers pass scores from one pattern to another. What stands
+#: behind one pattern only is solved at once, so few are needed.
+ROUNDS = 3
 
 _LOCAL = "A-Za-z0-9._%+-"
 #: A run of letters, digits and inner separators, a space between digits included, with
@@ -170,34 +171,31 @@ def _without_overlaps(others: Column, ruled: Column) -> Column:
 
 
 def trusted_patterns(seen: DataFrame) -> DataFrame:
-    """The patterns (before) that are trusted once scores have settled, from the distinct
-    (before, value, known) of all identifiers. No known identifiers give no patterns."""
+    """The patterns (before) that are trusted in the end, from the distinct (before,
+    value, known) of all identifiers. No known identifiers give no patterns."""
     checkpoint_root(seen.sparkSession)
     seen = seen.groupBy("before", "value").agg(F.max("known").alias("known")).checkpoint()
-    total = seen.count()
     # an identifier that a rule knows anywhere is known behind every pattern
-    known = seen.groupBy("value").agg(F.max("known").alias("known"), F.count(F.lit(1)).alias("n"))
-    links = join_per_key(seen.drop("known"), known, "value", "n", total).drop("n").withColumn(
-        "score", F.col("known").cast("double")).checkpoint()
-    before = None
-    for _ in range(MOST_ROUNDS):
-        # sums are formed in every task before a frequent pattern's rows meet
-        patterns = links.groupBy("before").agg(
-            F.avg("score").alias("pattern_score"), F.count_if("known").alias("sure"),
-            F.count(F.lit(1)).alias("n")).checkpoint()
-        state = patterns.agg(F.sum("pattern_score")).first()[0] or 0.0
-        change = patterns if before is None else patterns.join(
-            before.select("before", F.col("pattern_score").alias("old")), "before").where(
-            F.abs(F.col("pattern_score") - F.col("old")) > SETTLED)
-        if not state or change.isEmpty():
-            break
-        before = patterns
-        scored = join_per_key(links.drop("score"), patterns.drop("sure"), "before", "n", total).drop("n")
-        values = scored.groupBy("value").agg(F.avg("pattern_score").alias("score"),
-                                             F.count(F.lit(1)).alias("n")).checkpoint()
-        links = join_per_key(links.drop("score"), values, "value", "n", total).drop("n").withColumn(
-            "score", F.when(F.col("known"), 1.0).otherwise(KEPT * F.col("score"))).checkpoint()
-    return patterns.where((F.col("sure") >= LEAST_KNOWN) & (F.col("pattern_score") >= TRUSTED)).select("before")
+    values = seen.groupBy("value").agg(F.max("known").alias("known"), F.count(F.lit(1)).alias("n"))
+    links = join_per_key(seen.drop("known"), values, "value", "n", seen.count()).checkpoint()
+    unknown = ~F.col("known")
+    sizes = links.groupBy("before").agg(
+        F.count_if("known").alias("sure"), F.count(F.lit(1)).alias("all"),
+        F.count_if(unknown & (F.col("n") == 1)).alias("alone")).checkpoint()
+
+    def scored(passed: Column) -> Column:
+        # an identifier of this pattern alone scores KEPT times what the pattern does
+        return (F.col("sure") + passed) / (F.col("all") - KEPT * F.col("alone"))
+
+    patterns = sizes.withColumn("score", scored(F.lit(0.0)))
+    shared = links.where(unknown & (F.col("n") > 1)).select("before", "value")
+    for _ in range(ROUNDS):
+        means = shared.join(patterns.select("before", "score"), "before").groupBy("value").agg(
+            (KEPT * F.avg("score")).alias("score"))
+        passed = shared.join(means, "value").groupBy("before").agg(F.sum("score").alias("passed"))
+        patterns = sizes.join(passed, "before", "left").withColumn(
+            "score", scored(F.coalesce("passed", F.lit(0.0)))).drop("passed").checkpoint()
+    return patterns.where((F.col("sure") >= LEAST_KNOWN) & (F.col("score") >= TRUSTED)).select("before")
 
 
 def find_personal_data(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
