@@ -78,7 +78,7 @@ def brier_score(rows: DataFrame, group: str = "model_path") -> DataFrame:
         F.avg(F.pow(F.col("p") - F.col("y"), 2)).alias("brier_score"))
 
 
-def _log_loss_term(eps: float) -> Column:
+def log_loss_term(eps: float) -> Column:
     p = F.least(F.greatest(F.col("p"), F.lit(eps)), F.lit(1 - eps))
     y = F.col("y").cast("double")
     return -(y * F.log(p) + (1 - y) * F.log(1 - p))
@@ -86,7 +86,7 @@ def _log_loss_term(eps: float) -> Column:
 
 def log_loss(rows: DataFrame, group: str = "model_path", eps: float = LOG_LOSS_EPS) -> DataFrame:
     return rows.groupBy(group).agg(F.count(F.lit(1)).alias("rows"),
-                                   F.avg(_log_loss_term(eps)).alias("log_loss"))
+                                   F.avg(log_loss_term(eps)).alias("log_loss"))
 
 
 def _auc_from_counts(ranked: DataFrame, group: str) -> DataFrame:
@@ -144,7 +144,7 @@ def model_scorecard(rows: DataFrame, training_runs: DataFrame,
     sums = rows.groupBy("model_path", "game_id", probability_bin(F.col("p"), bins).alias("bin")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("p").alias("p"), F.sum("y").alias("y"),
         F.sum(F.pow(F.col("p") - F.col("y"), 2)).alias("squares"),
-        F.sum(_log_loss_term(LOG_LOSS_EPS)).alias("losses"))
+        F.sum(log_loss_term(LOG_LOSS_EPS)).alias("losses"))
     binned = sums.groupBy("model_path", "bin").agg(
         *[F.sum(c).alias(c) for c in ("n", "p", "y", "squares", "losses")])
     games = sums.groupBy("model_path").agg(F.count_distinct("game_id").alias("games"))

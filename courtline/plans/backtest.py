@@ -25,6 +25,12 @@ def season_of(game_date: Column) -> Column:
     return F.year(game_date) + F.when(F.month(game_date) >= FIRST_MONTH, 1).otherwise(0)
 
 
+def game_seasons(games: DataFrame) -> DataFrame:
+    """The season of each dated game."""
+    return games.where(F.col("game_date").isNotNull()).select(
+        "game_id", season_of(F.col("game_date")).cast("int").alias("season"))
+
+
 def _season_sizes(frame: DataFrame) -> list[dict]:
     """Games, rows and home wins of each season, oldest first: one row a season."""
     games = frame.groupBy("season", "game_id").agg(
@@ -79,6 +85,4 @@ def backtest(frame: DataFrame, min_games: int = 20, parallelism: int = 4, **mode
 def backtest_seasons(spark: SparkSession, base_dir: str, **model_params) -> DataFrame:
     """:func:`backtest` of all stored plays of dated games."""
     tb = Tables(spark, base_dir)
-    seasons = tb.games.where(F.col("game_date").isNotNull()).select(
-        "game_id", season_of(F.col("game_date")).cast("int").alias("season"))
-    return backtest(fe.training_frame(tb.plays).join(seasons, "game_id"), **model_params)
+    return backtest(fe.training_frame(tb.plays).join(game_seasons(tb.games), "game_id"), **model_params)

@@ -10,6 +10,7 @@ from courtline.operators import evaluation as ev
 from courtline.operators import features as fe
 from courtline.operators import latency as la
 from courtline.operators import predictions as pr
+from courtline.operators import reliability as rl
 from courtline.operators.reports import latest_training_run
 from courtline.sources.tables import Tables
 
@@ -120,3 +121,21 @@ def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def training_artifacts(spark: SparkSession, base_dir: str) -> DataFrame:
     return ar.training_artifacts(Tables(spark, base_dir).artifact_files)
+
+
+def metric_intervals(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    return rl.metric_intervals(_evaluation_rows(spark, base_dir), seed)
+
+
+def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rl.compare_models(_evaluation_rows(spark, base_dir))
+
+
+def recalibrated_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every current prediction with its probability corrected by the outcomes of the
+    training games; ``is_test`` marks games that the correction has not seen."""
+    split = split_games(spark, base_dir).select("game_id", "is_test")
+    fitting = _evaluation_rows(spark, base_dir).join(split.where("NOT is_test"), "game_id", "left_semi")
+    store = pr.current_predictions(Tables(spark, base_dir).predictions)
+    return rl.recalibrate(store, fitting).join(split, "game_id", "left").select(
+        "game_id", "play_id", "model_path", "home_win_probability", "recalibrated_probability", "is_test")

@@ -10,7 +10,11 @@ from courtline.operators import predictions as pr
 from courtline.operators import reports as r
 from courtline.operators import teams as t
 from courtline.operators.common import only_game
+from courtline.operators.daily_counts import daily_distinct_counts as daily_distinct_counts_of
+from courtline.operators.daily_counts import update_daily_summaries
 from courtline.operators.ratings import team_ratings as team_ratings_of
+from courtline.plans.backtest import game_seasons
+from courtline.session import scratch_path
 from courtline.sources.tables import Tables
 
 
@@ -186,3 +190,17 @@ def team_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def player_box_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return pl.player_box_scores(Tables(spark, base_dir).plays)
+
+
+def shooting_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    tb = Tables(spark, base_dir)
+    shots = tb.plays.select("game_id", "text").join(game_seasons(tb.games), "game_id")
+    return pl.shooting_trends(shots)
+
+
+def daily_distinct_counts(spark: SparkSession, base_dir: str, summaries: str | None = None) -> DataFrame:
+    """Distinct scored plays by day. ``summaries`` names the folder that keeps what earlier
+    runs have counted, so only new days are read; without it, all days are counted afresh."""
+    path = summaries or scratch_path(spark, "daily-counts")
+    update_daily_summaries(Tables(spark, base_dir).predictions, path)
+    return daily_distinct_counts_of(spark, path)

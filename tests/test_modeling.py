@@ -26,6 +26,7 @@ EXACT = {
     "latency_summary": M.latency_summary,
     "scoring_backlog": M.scoring_backlog,
     "stale_predictions": M.stale_predictions,
+    "compare_models": M.compare_models,
 }
 
 
