@@ -48,23 +48,15 @@ def http_transport(url: str, params: dict, timeout: float) -> tuple[int, str]:
         return exc.code, ""
 
 
-def fetch_documents(worklist: DataFrame, base_url: str, transport: Transport = http_transport,
-                    timeout: float = TIMEOUT_SECONDS, retries: int = RETRIES,
-                    retry_delay: float = RETRY_DELAY_SECONDS,
-                    tasks: int | None = None) -> DataFrame:
-    """Land one row per (kind, key) of ``worklist``.
-
-    ``kind`` is ``scoreboard`` (key ``yyyyMMdd``) or ``summary`` (key = event
-    id); ``base_url`` is the feed's API root, under which the ``scoreboard``
-    and ``summary`` endpoints live. Keys are spread over ``tasks`` partitions so the feed is called in
-    parallel, one request at a time per task.
+def document_fetcher(base_url: str, transport: Transport = http_transport,
+                     timeout: float = TIMEOUT_SECONDS, retries: int = RETRIES,
+                     retry_delay: float = RETRY_DELAY_SECONDS
+                     ) -> Callable[[str, str], tuple[str | None, str | None, int]]:
+    """A function from (kind, key) to (text, error, attempts) that asks the feed.
+
+    It is defined inside so that it ships to tasks by value: executors need only the
+    transport, not this package.
     """
-    keys = worklist.select(F.col("kind").cast("string"), F.col("key").cast("string")).distinct()
-    n = tasks or int(worklist.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = keys.repartition(n, "kind", "key")
-
-    # Defined inside so the task function ships by value: executors need only
-    # pandas and the transport, not this package.
     def fetch_one(kind: str, key: str) -> tuple[str | None, str | None, int]:
         error = None
         for attempt in range(1, retries + 2):
@@ -83,6 +75,26 @@ def fetch_documents(worklist: DataFrame, base_url: str, transport: Transport = h
                 time.sleep(retry_delay)
         return None, error, retries + 1
 
+    return fetch_one
+
+
+def fetch_documents(worklist: DataFrame, base_url: str, transport: Transport = http_transport,
+                    timeout: float = TIMEOUT_SECONDS, retries: int = RETRIES,
+                    retry_delay: float = RETRY_DELAY_SECONDS,
+                    tasks: int | None = None) -> DataFrame:
+    """Land one row per (kind, key) of ``worklist``.
+
+    ``kind`` is ``scoreboard`` (key ``yyyyMMdd``) or ``summary`` (key = event
+    id); ``base_url`` is the feed's API root, under which the ``scoreboard``
+    and ``summary`` endpoints live. Keys are spread over ``tasks`` partitions so the feed is called in
+    parallel, one request at a time per task.
+    """
+    keys = worklist.select(F.col("kind").cast("string"), F.col("key").cast("string")).distinct()
+    n = tasks or int(worklist.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = keys.repartition(n, "kind", "key")
+
+    fetch_one = document_fetcher(base_url, transport, timeout, retries, retry_delay)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
