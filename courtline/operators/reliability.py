@@ -101,10 +101,11 @@ def metric_intervals(rows: DataFrame, seed: int = 42, draws: int = DRAWS,
                                  F.col("roc_auc").alias("exact"))
     value = F.coalesce("exact", "drawn")
     known = (F.col("games") >= MIN_GAMES) & value.isNotNull()
+    limits = {name: F.col("limits")[i] + value - F.col("drawn") for i, name in enumerate(("lower", "upper"))}
     return found.join(games, "model_path").join(exact, ["model_path", "metric"], "left").select(
         "model_path", "metric", "games", value.alias("value"),
-        *[F.when(known, F.col("limits")[i] + value - F.col("drawn")).alias(name)
-          for i, name in enumerate(("lower", "upper"))])
+        *[F.when(known, F.when(F.col("metric") == "roc_auc", F.least(F.greatest(limit, F.lit(0.0)), F.lit(1.0)))
+                 .otherwise(limit)).alias(name) for name, limit in limits.items()])
 
 
 def compare_models(rows: DataFrame) -> DataFrame:

@@ -62,7 +62,9 @@ def test_few_games_or_one_outcome_have_no_interval(spark):
 
 
 def test_interval_values_are_the_stored_metrics(spark, mid_dir):
-    found = {(r.model_path, r.metric): r.value for r in M.metric_intervals(spark, mid_dir).collect()}
+    rows = M.metric_intervals(spark, mid_dir).collect()
+    assert all(0 <= r.lower <= r.upper <= 1 for r in rows if r.metric == "roc_auc" and r.lower is not None)
+    found = {(r.model_path, r.metric): r.value for r in rows}
     for job in (M.brier_score, M.log_loss, M.roc_auc, M.calibration_accuracy):
         frame = job(spark, mid_dir)
         for r in frame.collect():
