@@ -12,7 +12,10 @@ from courtline.operators import teams as t
 from courtline.operators.common import only_game
 from courtline.operators.daily_counts import daily_distinct_counts as daily_distinct_counts_of
 from courtline.operators.daily_counts import update_daily_summaries
+from courtline.operators.features import eligible_plays
+from courtline.operators.forecast import forecast_games as forecasts_of
 from courtline.operators.ratings import team_ratings as team_ratings_of
+from courtline.operators.similar_games import similar_games as similar_games_of
 from courtline.plans.backtest import game_seasons
 from courtline.session import scratch_path
 from courtline.sources.tables import Tables
@@ -188,6 +191,18 @@ def team_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     return team_ratings_of(team_games(spark, base_dir))
 
 
+def forecast_games(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The chance of a home win before tip-off, for every dated game."""
+    tb = Tables(spark, base_dir)
+    gws = _gws(tb)
+    return forecasts_of(gws, game_seasons(tb.games), t.team_form(t.team_games(gws), tb.games))
+
+
+def similar_games(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five games that unfolded most like each game."""
+    return similar_games_of(eligible_plays(Tables(spark, base_dir).plays))
+
+
 def player_box_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return pl.player_box_scores(Tables(spark, base_dir).plays)
 
