@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtline.llm.batches import small_batches
+
 UNKNOWN = "und"
 #: Letters in an n-gram.
 GRAM = 4
@@ -135,6 +137,7 @@ def identify_languages(df: DataFrame, known: LanguageFilter, text: str = "text",
     language gets the first of them, also with score and share 0. Columns that already
     have these names are replaced.
     """
+    small_batches(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(known)
 
     @F.arrow_udf("lang string, score double, share double")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtline.llm.batches import text_slices
+from courtline.llm.batches import small_batches, text_slices
 from courtline.llm.bpe import TABLE_CHARS, tokenizer_json, worker_codec
 
 CAPACITY = 2048
@@ -102,6 +102,7 @@ def pack_documents(df: DataFrame, tokenizer: str | None = None, capacity: int =
     ``end_id`` alone. Repeated rows are packed like any others; no rows give no
     pieces. Other columns of ``df`` are not carried, so their names don't matter.
     """
+    small_batches(df.sparkSession)
     spec = df.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer))
     end = end_id.to_bytes(4, "little")
     schema = T.StructType([

@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtline.llm.batches import small_batches
+
 #: Labelled texts learned from (about), and the most bytes of one of them: the
 #: sample fits the process that plans the job.
 SAMPLE_TEXTS, SAMPLE_BYTES = 6000, 50_000
@@ -196,6 +198,7 @@ def score_quality(df: DataFrame, model: QualityModel, text: str = "text",
                   score: str = "quality_score") -> DataFrame:
     """Add the probability (0 to 1) that a whole text is of label 1. A null or empty
     text gets the score of a text without words."""
+    small_batches(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

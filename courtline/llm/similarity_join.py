@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtline.llm.batches import small_batches
 from courtline.operators.graph import join_per_key, linked_groups
 from courtline.session import scratch_path
 
@@ -175,6 +176,7 @@ def similar_texts(df: DataFrame, key: str = "doc_id", text: str = "text",
     ``key`` is a number that tells texts apart. Other columns are ignored.
     """
     spark = df.sparkSession
+    small_batches(spark)
     path = scratch_path(spark, "similar-texts")
 
     def stored(table: DataFrame, name: str) -> DataFrame:
