@@ -55,6 +55,11 @@ ARTIFACT_FILES = _schema(("file_id", L), ("run_id", S), ("file_name", S), ("writ
 QUARANTINE = _schema(("run_id", S), ("fetch_id", L), ("event_id", S), ("reason", S),
                      ("error", S), ("quarantined_at", TS))
 
+#: Newest probability of each play of a running game, with the fetch it comes from.
+LIVE_PREDICTIONS = _schema(("game_id", S), ("play_id", S), ("model_path", S), ("sequence_number", I),
+                           ("seconds_remaining", I), ("score_margin", I), ("home_win_probability", D),
+                           ("fetched_at", TS), ("fetch_id", L))
+
 #: Which feed fetch wrote each stored play / game, for order-independent
 #: stream merges: (fetched_at, fetch_id, sequence_number) orders versions.
 PLAY_VERSIONS = _schema(("game_id", S), ("play_id", S), ("fetched_at", TS), ("fetch_id", L),

@@ -35,19 +35,22 @@ KEYS = {
     "predictions": ["game_id", "play_id", "model_path"],
     "play_versions": ["game_id", "play_id"],
     "game_versions": ["game_id"],
+    "live_predictions": ["game_id", "play_id", "model_path"],
 }
 #: Sort order inside a bucket file.
 SORT = {"games": ["game_id"], "plays": ["game_id", "sequence_number", "play_id"],
         "predictions": ["game_id", "play_id", "model_path"],
-        "play_versions": ["game_id", "play_id"], "game_versions": ["game_id"]}
+        "play_versions": ["game_id", "play_id"], "game_versions": ["game_id"],
+        "live_predictions": ["game_id", "play_id", "model_path"]}
 #: Tables keyed by game are bucketed by it; the logs are appended as is.
-BUCKETED = ("games", "plays", "predictions", "play_versions", "game_versions")
+BUCKETED = ("games", "plays", "predictions", "play_versions", "game_versions", "live_predictions")
 LOGS = {"ingest_runs": schemas.INGEST_RUNS, "training_runs": schemas.TRAINING_RUNS,
         "quarantine": schemas.QUARANTINE}
 WAREHOUSE_SCHEMAS = {"games": schemas.GAMES, "plays": schemas.PLAYS,
                      "predictions": schemas.PREDICTIONS, **LOGS,
                      "play_versions": schemas.PLAY_VERSIONS,
-                     "game_versions": schemas.GAME_VERSIONS}
+                     "game_versions": schemas.GAME_VERSIONS,
+                     "live_predictions": schemas.LIVE_PREDICTIONS}
 
 
 def merge_rows(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
