@@ -23,7 +23,9 @@ def changed_plays(plays: DataFrame) -> DataFrame:
     rows = plays.where(is_object(F.col("raw_json"))).select(
         "game_id", "sequence_number", F.try_parse_json("raw_json").alias("play"),
         F.struct(*PLAY_COLUMNS).alias("stored"))
-    read = flatten_plays(rows, ["stored"]).withColumns({c: F.col(f"stored.{c}") for c in KEPT})
+    values = flatten_plays(rows, ["stored"]).withColumns({c: F.col(f"stored.{c}") for c in KEPT})
+    # a filter on plain columns would move below them and parse the JSON anew for each comparison
+    read = values.select(F.inline(F.array(F.struct(*values.columns))))
     return read.where(reduce(or_, [~F.col(c).eqNullSafe(F.col(f"stored.{c}")) for c in READ_AGAIN]))
 
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+from courtline.operators.reprocess import changed_plays
 from courtline.plans.warehouse_jobs import reprocess_warehouse
 from courtline.schemas import PLAYS
 from courtline.session import scratch_path
@@ -35,3 +36,10 @@ def test_changed_values_are_listed_and_written_once(spark):
     assert (after["a"].home_score, after["a"].sequence_number, after["a"].raw_json) == (98, 7, feed)
     assert after["e"].team_id is None and after["c"].text == "kept"
     assert reprocess_warehouse(wh)[0].count() == 0
+
+
+def test_json_is_parsed_once_however_many_values_are_compared(spark):
+    path = scratch_path(spark, "plays")
+    spark.createDataFrame([], PLAYS).write.parquet(path)
+    plan = changed_plays(spark.read.schema(PLAYS).parquet(path))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
