@@ -5,11 +5,12 @@ import datetime as dt
 import time
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from courtline.plans import training
 from courtline.session import scratch_path
-from courtline.sources.warehouse import Warehouse
+from courtline.sources.warehouse import OPEN_FILES, Warehouse
 from courtline.streaming.ingest import fold_batch
 
 
@@ -86,6 +87,19 @@ def test_writes_after_a_failed_swap_are_kept(spark, stored, monkeypatch):
         "g1": "second", "g2": "first", "g5": "fourth", "h1": "first", "h2": "second", "h3": "third"}
 
 
+def test_swap_copies_staged_rows_without_sorting_them(spark, stored, monkeypatch):
+    files, write = [], DataFrameWriter.parquet
+
+    def noted(self, path, *args, **kwargs):
+        files.append((path, int(spark.conf.get(OPEN_FILES))))
+        write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    stored.merge("games", _padded(stored, _games(spark, ["g1", "h1"], "new")))
+    assert dict(files)[stored.path("games")] == stored.buckets
+    assert int(spark.conf.get(OPEN_FILES)) == 0 and stored.read("games").count() == 31
+
+
 def test_merge_prunes_the_scan(spark, stored):
     buckets = stored.buckets_of(_games(spark, ["g1"]))
     plan = stored.read("games", buckets)._jdf.queryExecution().executedPlan().toString()
