@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from courtline.plans import training
 from courtline.session import scratch_path
-from courtline.sources.warehouse import OPEN_FILES, Warehouse
+from courtline.sources.warehouse import OPEN_FILES, Warehouse, merge_rows
 from courtline.streaming.ingest import fold_batch
 
 
@@ -100,6 +100,17 @@ def test_swap_copies_staged_rows_without_sorting_them(spark, stored, monkeypatch
     assert int(spark.conf.get(OPEN_FILES)) == 0 and stored.read("games").count() == 31
 
 
+def test_merge_moves_stored_rows_once(spark, stored):
+    columns = "game_id string, play_id string, text string, bucket int"
+    old = spark.createDataFrame([("g", "1", "old", 0), ("g", "2", "old", 0), ("g", None, "old", 0)], columns)
+    new = spark.createDataFrame([("g", "2", "new", 0), ("g", None, "new", 0), ("h", "1", "new", 1)], columns)
+    merged = merge_rows(old, new, ["game_id", "play_id"], ("bucket",))
+    plan = merged.sortWithinPartitions("bucket")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+    assert sorted((r.game_id, r.play_id or "", r.text) for r in merged.collect()) == [
+        ("g", "", "new"), ("g", "", "old"), ("g", "1", "old"), ("g", "2", "new"), ("h", "1", "new")]
+
+
 def test_merge_prunes_the_scan(spark, stored):
     buckets = stored.buckets_of(_games(spark, ["g1"]))
     plan = stored.read("games", buckets)._jdf.queryExecution().executedPlan().toString()
