@@ -41,19 +41,8 @@ def _numbered_copies(marked: DataFrame, parts: int = COPY_PARTS) -> DataFrame:
     return marked.where(~F.col("_mark").isin(many)).unionByName(copies)
 
 
-def shuffled_shards(df: DataFrame, path: str, shards: int, seed: int = 0,
-                    key: str = "doc_id", text: str = "text",
-                    bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
-    """Write all rows of ``df`` in shuffled order below ``path``, one folder per
-    ``_shard``, and return them with ``_shard`` (int) and ``_slot`` (long, 0, 1, ...
-    without gaps in each shard).
-
-    Rows keep all their columns and values, nulls included; equal rows are
-    shuffled like different ones, and columns that already have these two names
-    are replaced. ``path`` must not exist yet. The seed, the keys and the texts decide
-    the result, not how the input is partitioned; only rows that share key and text may
-    trade places.
-    """
+def _placed(df: DataFrame, shards: int, seed: int, key: str, text: str, bucket_bytes: int) -> DataFrame:
+    """``df`` with the shard and slot of every row; the texts are shuffled once."""
     row = F.struct(*[F.col(f"`{c}`") for c in df.columns if c not in ("_shard", "_slot")])
     buckets = bucket_count(df, F.octet_length(F.coalesce(F.col(text), F.lit(""))) + 64,
                            bucket_bytes)
@@ -69,24 +58,42 @@ def shuffled_shards(df: DataFrame, path: str, shards: int, seed: int = 0,
         "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
         F.sum("_n").over(Window.partitionBy()).alias("_rows"))
 
+    # each bucket's offset travels with its rows, as one row without ``_row``: joined to the
+    # shuffled buckets instead, it would send all texts over the network once more
+    together = scattered.unionByName(offsets, allowMissingColumns=True)
     # sorted, so that a permutation meets the same rows whenever a task is repeated
-    shuffled = (scattered.repartitionById(buckets, "_bucket")
-                .sortWithinPartitions("_bucket", "_key", "_mark", "_copy")
-                .groupBy("_bucket").agg(F.shuffle(F.collect_list("_row"), seed).alias("_all")))
-    # one row of counts for each bucket: 100 TB have some six million of them
-    placed = shuffled.join(offsets, "_bucket").select(
-        "_before", "_rows", F.posexplode("_all").alias("_pos", "_row"))
+    placed = (together.repartitionById(buckets, "_bucket")
+              .sortWithinPartitions("_bucket", "_key", "_mark", "_copy")
+              .groupBy("_bucket").agg(F.max("_before").alias("_before"), F.max("_rows").alias("_rows"),
+                                      F.shuffle(F.collect_list("_row"), seed).alias("_all"))
+              .select("_before", "_rows", F.posexplode("_all").alias("_pos", "_row")))
     position, base = F.col("_before") + F.col("_pos"), F.expr(f"_rows div {shards}")
     longer = F.expr(f"_rows % {shards}")  # so many shards have one row more
     cut = longer * (base + 1)
     first = position < cut
-    placed = placed.select(
+    return placed.select(
         "_row.*",
         F.when(first, F.floor(position / (base + 1)))
         .otherwise(longer + F.floor((position - cut) / F.greatest(base, F.lit(1))))
         .cast("int").alias("_shard"),
         F.when(first, position % (base + 1))
         .otherwise((position - cut) % F.greatest(base, F.lit(1))).alias("_slot"))
+
+
+def shuffled_shards(df: DataFrame, path: str, shards: int, seed: int = 0,
+                    key: str = "doc_id", text: str = "text",
+                    bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+    """Write all rows of ``df`` in shuffled order below ``path``, one folder per
+    ``_shard``, and return them with ``_shard`` (int) and ``_slot`` (long, 0, 1, ...
+    without gaps in each shard).
+
+    Rows keep all their columns and values, nulls included; equal rows are
+    shuffled like different ones, and columns that already have these two names
+    are replaced. ``path`` must not exist yet. The seed, the keys and the texts decide
+    the result, not how the input is partitioned; only rows that share key and text may
+    trade places.
+    """
+    placed = _placed(df, shards, seed, key, text, bucket_bytes)
     placed.write.partitionBy("_shard").parquet(path)
     return df.sparkSession.read.schema(placed.schema).parquet(path)
 

@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from courtline.llm.sharding import _numbered_copies, shuffled_shards
+from courtline.llm.sharding import _numbered_copies, _placed, shuffled_shards
 from courtline.session import scratch_path
 
 
@@ -40,6 +40,12 @@ def test_fewer_rows_than_shards_and_none(spark, make):
     assert _shards(spark, make([]), 16) == []
 
 
+def test_texts_are_shuffled_once(make):
+    placed = _placed(make([str(i) for i in range(50)]), 4, 0, "doc_id", "text", 1000)
+    plan = placed._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("REPARTITION_BY_NUM") == 1
+
+
 def test_copies_and_shared_keys_are_spread(spark, make):
     # half of all rows are one row, and a quarter share a null key
     df = make(["same"] + [f"text {i}" for i in range(500)])
