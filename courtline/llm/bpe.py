@@ -36,6 +36,9 @@ _WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 #: Letters and a closing run of punctuation: the tokenizer takes them for two words.
 _LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
 _PLAIN_CHUNK = re.compile(rf"([{_LETTERS}]+)([.,;:!?|*$%&#]*)")
+_PLAIN_PARTS = rf"^(?P<letters>[{_LETTERS}]+)(?P<marks>[.,;:!?|*$%&#]*)$"
+#: Shorter words are merged faster whole than searched for places to cut.
+CUT_CHARS = 32
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -105,7 +108,7 @@ class Codec:
             [_SEPARATORS.pattern, *([self._split_added.pattern] if self._split_added else [])]))
         split = pc.utf8_split_whitespace(pc.if_else(special, "", texts))
         chunks = split.values.dictionary_encode()
-        coded = pa.array([self._chunks[c] for c in chunks.dictionary.to_pylist()], pa.binary())
+        coded = self._encode_chunks(chunks.dictionary)
         joined = pc.binary_join(pa.ListArray.from_arrays(split.offsets, coded.take(chunks.indices)), b"")
         if pc.any(special).as_py():
             joined = pc.replace_with_mask(joined, special, pa.array(
@@ -119,6 +122,31 @@ class Codec:
             return self._library.decode(ids.tolist(), skip_special_tokens=False)
         return " ".join(self._tokens[ids].tolist())
 
+    def _encode_chunks(self, chunks: pa.StringArray) -> pa.BinaryArray:
+        """:meth:`_encode_chunk` of many; words that differ in case or closing marks only
+        are encoded once."""
+        parts = pc.extract_regex(chunks, _PLAIN_PARTS)
+        plain = parts.is_valid()
+        letters, marks = (a.dictionary_encode() for a in parts.filter(plain).flatten())
+        words = pc.utf8_lower(letters.dictionary).dictionary_encode()
+        coded = self._encode_words(words.dictionary.to_pylist()).take(words.indices).take(letters.indices)
+        closing = pa.array([self._chunks[m] if m else b"" for m in marks.dictionary.to_pylist()], pa.binary())
+        coded = pc.binary_join_element_wise(coded, closing.take(marks.indices), b"")
+        others = pa.array([self._chunks[c] for c in chunks.filter(pc.invert(plain)).to_pylist()], pa.binary())
+        # each chunk's place among the plain ones, or behind them among the others
+        there = plain.to_numpy(zero_copy_only=False)
+        place = np.where(there, np.cumsum(there) - 1, len(coded) + np.cumsum(~there) - 1)
+        return pa.concat_arrays([coded, others]).take(pa.array(place))
+
+    def _encode_words(self, words: list[str]) -> pa.BinaryArray:
+        """Token ids of words of lower-case letters."""
+        ids, ends = [], [0]
+        for word in words:
+            ids += self._word_ids(word if word.isascii() else word.translate(self._as_bytes))
+            ends.append(len(ids))
+        return pa.Array.from_buffers(pa.binary(), len(words), [
+            None, pa.py_buffer(np.array(ends, np.int32) * 4), pa.py_buffer(np.array(ids, "<u4"))])
+
     def _encode_chunk(self, chunk: str) -> bytes:
         plain = _PLAIN_CHUNK.fullmatch(chunk)
         if not plain:
@@ -132,14 +160,17 @@ class Codec:
         return self._encode_word(word if word.isascii() else word.translate(self._as_bytes))
 
     def _encode_word(self, word: str) -> bytes:
+        ids = self._word_ids(word)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _word_ids(self, word: str) -> list[int]:
         ids, start = [], 0
-        if not self._joinable.issuperset(map(add, word, word[1:])):
+        if len(word) > CUT_CHARS and not self._joinable.issuperset(map(add, word, word[1:])):
             for cut in range(1, len(word)):
                 if word[cut - 1:cut + 1] not in self._joinable:
                     ids += [t.id for t in self._inner.tokenize(word[start:cut])]
                     start = cut
-        ids += [t.id for t in self._last.tokenize(word[start:])]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return ids + [t.id for t in self._last.tokenize(word[start:])]
 
 
 _codecs: dict[int, Codec] = {}
@@ -165,11 +196,12 @@ def encode_texts(df: DataFrame, tokenizer: str | None = None, text: str = "text"
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         codec = worker_codec(spec)
-        coded = [ids for rows in text_slices(texts, TABLE_CHARS)
-                 for ids in codec.encode_all(texts[rows]).to_pylist()]
-        ends = np.cumsum([0] + [len(c) // 4 for c in coded])
+        coded = pa.concat_arrays([pa.array([], pa.binary()), *(
+            codec.encode_all(texts[rows]) for rows in text_slices(texts, TABLE_CHARS))])
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(coded).to_numpy() // 4)])
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(coded)], coded), b"")[0].as_buffer()
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                        pa.array(np.frombuffer(b"".join(coded), "<i4")))
+                                        pa.array(np.frombuffer(joined or b"", "<i4")))
 
     return df.withColumn(ids, encode(F.col(text)))
 

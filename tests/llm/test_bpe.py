@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -44,3 +45,14 @@ def test_empty_table(make):
 def test_tokenizer_that_keeps_white_space_is_refused():
     with pytest.raises(ValueError, match="white space"):
         Codec(tokenizer_json(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+
+
+def test_words_alike_but_for_case_and_closing_marks_are_encoded_once(library):
+    codec, seen = Codec(tokenizer_json()), []
+    word_ids = codec._word_ids
+    codec._word_ids = lambda word: seen.append(word) or word_ids(word)
+    texts = ["River river, RIVER. river?! 4river", "École école;", None, "river " + "xqz" * 30]
+    coded = codec.encode_all(pa.array(texts)).to_pylist()
+    assert [np.frombuffer(c, "<u4").tolist() for c in coded] == [
+        library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert seen.count("river") == 2  # once more beside the digit
